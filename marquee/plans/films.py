@@ -29,6 +29,16 @@ class FilmBatch:
         self.links = links.explode_links(raw)
         self.pruned = links.prune_links(self.links, self.films)
 
+    def materialize(self) -> "FilmBatch":
+        """Write the cleaned films and pruned links once to the shared checkpoint folder.
+
+        Jobs that run several actions over the batch (merges, checks, exports) read the
+        written copy instead of recomputing the cleaning plan for each action.
+        """
+        self.films = durable(self.films)
+        self.pruned = durable(self.pruned)
+        return self
+
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str) -> "FilmBatch":
         t = TableFolder(spark, root)
