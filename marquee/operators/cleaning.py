@@ -60,11 +60,11 @@ TYPED_COLUMNS = [
 ]
 
 
-def flatten_films(raw: DataFrame) -> DataFrame:
+def flatten_films(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Project landed records onto the film columns; measures stay text.
 
     ``id`` becomes ``tmdb_id``, the title falls back to the original title, and the
-    language is cut to its first two characters.
+    language is cut to its first two characters. ``carry`` names raw columns kept after.
     """
     return raw.select(
         "src_file",
@@ -80,10 +80,11 @@ def flatten_films(raw: DataFrame) -> DataFrame:
         "vote_average",
         "popularity",
         language_code("original_language").alias("original_language"),
+        *carry,
     )
 
 
-def coerce_types(flat: DataFrame) -> DataFrame:
+def coerce_types(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Type the flattened records; unparseable values become null."""
     date = iso_date("release_date")
     return flat.select(
@@ -101,12 +102,13 @@ def coerce_types(flat: DataFrame) -> DataFrame:
         "original_language",
         "src_file",
         "src_pos",
+        *carry,
     )
 
 
-def typed_films(raw: DataFrame) -> DataFrame:
+def typed_films(raw: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Flatten and coerce in one projection."""
-    return coerce_types(flatten_films(raw))
+    return coerce_types(flatten_films(raw, carry), carry)
 
 
 def required_present(rules: FilmRules = DEFAULT_RULES) -> Column:
@@ -172,22 +174,25 @@ def apply_ranges(deduped: DataFrame, rules: FilmRules = DEFAULT_RULES) -> DataFr
     )
 
 
-def film_candidates(raw: DataFrame, rules: FilmRules = DEFAULT_RULES) -> DataFrame:
+def film_candidates(
+    raw: DataFrame, rules: FilmRules = DEFAULT_RULES, batch_keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Per natural key: the first complete row, and how many complete and incomplete rows.
 
     Columns: the typed columns of the winning row (all null when no row of the key is
     complete), ``n_complete`` and ``n_incomplete``. Rows with a null key form one group.
     Cleaning, its report and its audit trail all read this one aggregation.
+    ``batch_keys`` (raw columns such as ``extract_year``) clean each batch separately.
     """
-    typed = typed_films(raw)
+    typed = typed_films(raw, carry=batch_keys)
     ok = required_present(rules)
-    grouped = typed.groupBy("tmdb_id").agg(
+    grouped = typed.groupBy(*batch_keys, "tmdb_id").agg(
         F.min(F.when(ok, _winner_struct(TYPED_COLUMNS, SOURCE_ORDER))).alias("_w"),
         F.count_if(ok).alias("n_complete"),
         F.count_if(~ok).alias("n_incomplete"),
     )
     return grouped.select(
-        *[F.col("_w")[c].alias(c) for c in TYPED_COLUMNS], "n_complete", "n_incomplete"
+        *batch_keys, *[F.col("_w")[c].alias(c) for c in TYPED_COLUMNS], "n_complete", "n_incomplete"
     )
 
 
@@ -196,8 +201,10 @@ def clean_films(raw: DataFrame, rules: FilmRules = DEFAULT_RULES) -> DataFrame:
     return clean_from_candidates(film_candidates(raw, rules), rules)
 
 
-def clean_from_candidates(candidates: DataFrame, rules: FilmRules = DEFAULT_RULES) -> DataFrame:
-    winners = candidates.filter(F.col("n_complete") > 0).select(*TYPED_COLUMNS)
+def clean_from_candidates(
+    candidates: DataFrame, rules: FilmRules = DEFAULT_RULES, batch_keys: tuple[str, ...] = ()
+) -> DataFrame:
+    winners = candidates.filter(F.col("n_complete") > 0).select(*batch_keys, *TYPED_COLUMNS)
     return apply_ranges(winners, rules)
 
 

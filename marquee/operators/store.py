@@ -38,8 +38,8 @@ def strict_cast(c: Column, to: str, label: str) -> Column:
     return F.when(c.isNotNull() & cast.isNull(), F.raise_error(F.lit(f"{label} does not fit {to}"))).otherwise(cast)
 
 
-def storage_cast(films: DataFrame) -> DataFrame:
-    """Cleaned films in the store's column types.
+def storage_cast(films: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Cleaned films in the store's column types (``keep`` names columns passed along).
 
     Rating goes to decimal(4,2) and popularity to decimal(10,3), rounded half away from
     zero from the shortest decimal text of the double (7.496 and 7.495 both give 7.50).
@@ -57,33 +57,38 @@ def storage_cast(films: DataFrame) -> DataFrame:
         strict_cast(F.col("vote_average"), "decimal(4,2)", "vote_average").alias("vote_average"),
         strict_cast(F.col("popularity"), "decimal(10,3)", "popularity").alias("popularity"),
         "original_language",
+        *keep,
     )
 
 
-def surrogate_keys(batch: DataFrame, stored_films: DataFrame) -> DataFrame:
+def surrogate_keys(
+    batch: DataFrame,
+    stored_films: DataFrame,
+    bucket: tuple[str, ...] = ("src_file",),
+    within: tuple[str, ...] = ("src_pos",),
+) -> DataFrame:
     """Map each batch film to its surrogate id; new films are numbered in arrival order.
 
-    ``batch`` needs ``tmdb_id, src_file, src_pos``. Stored ids never change. New films
-    get ``M + rank`` where M is the largest stored id and rank follows source order. The
-    rank is a row number within each source file plus the count of new films in earlier
-    files, so no single task numbers the whole batch.
+    Arrival order is ``bucket`` then ``within`` (by default the source file, then the
+    position in it). Stored ids never change. New films get ``M + rank``, M being the
+    largest stored id. The rank is a row number within each bucket plus the count of new
+    films in earlier buckets, so no single task numbers the whole batch.
     """
-    keyed = batch.select("tmdb_id", "src_file", "src_pos").join(
+    order_cols = [*bucket, *within]
+    keyed = batch.select("tmdb_id", *order_cols).join(
         stored_films.select("tmdb_id", F.col("film_id").alias("_stored_id")), "tmdb_id", "left"
     )
     existing = keyed.filter(F.col("_stored_id").isNotNull()).select(
         "tmdb_id", F.col("_stored_id").alias("film_id"), F.lit(False).alias("is_new")
     )
-    new = keyed.filter(F.col("_stored_id").isNull()).select("tmdb_id", "src_file", "src_pos")
-    per_file = new.groupBy("src_file").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("src_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select(
-        "src_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
+    new = keyed.filter(F.col("_stored_id").isNull()).select("tmdb_id", *order_cols)
+    per_bucket = new.groupBy(*bucket).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     top = stored_films.select(F.coalesce(F.max("film_id"), F.lit(0)).cast("bigint")).scalar()
-    within = Window.partitionBy("src_file").orderBy("src_pos", "tmdb_id")
-    numbered = new.withColumn("_rn", F.row_number().over(within)).join(
-        bounded_broadcast(offsets, MAX_BROADCAST_FILES), "src_file"
+    ranked = Window.partitionBy(*bucket).orderBy(*within, "tmdb_id")
+    numbered = new.withColumn("_rn", F.row_number().over(ranked)).join(
+        bounded_broadcast(offsets, MAX_BROADCAST_FILES), list(bucket)
     )
     fresh = numbered.select(
         "tmdb_id",
@@ -101,8 +106,21 @@ def upsert_films(stored_films: DataFrame, batch: DataFrame, keys: DataFrame, run
     surrogate id and ``created_at = run_ts``; other stored films are unchanged.
     """
     ts = F.lit(run_ts).cast("timestamp")
+    timed = batch.withColumn("_updated_at", ts).withColumn("_created_at", ts)
+    return upsert_films_timed(stored_films, timed, keys)
+
+
+def upsert_films_timed(stored_films: DataFrame, batch: DataFrame, keys: DataFrame) -> DataFrame:
+    """Upsert where each batch row carries its own ``_updated_at`` and ``_created_at``.
+
+    ``_created_at`` applies to films the store does not hold yet.
+    """
     b = batch.join(keys.select("tmdb_id", "film_id"), "tmdb_id").select(
-        "tmdb_id", F.col("film_id").alias("b_film_id"), *[F.col(a).alias(f"b_{a}") for a in FILM_ATTRIBUTES],
+        "tmdb_id",
+        F.col("film_id").alias("b_film_id"),
+        *[F.col(a).alias(f"b_{a}") for a in FILM_ATTRIBUTES],
+        "_updated_at",
+        "_created_at",
         F.lit(True).alias("_in_batch"),
     )
     s = stored_films.select(*[F.col(c).alias(f"s_{c}") if c != "tmdb_id" else F.col(c) for c in FILM_COLUMNS])
@@ -112,8 +130,10 @@ def upsert_films(stored_films: DataFrame, batch: DataFrame, keys: DataFrame, run
         F.when(in_batch, F.col("b_film_id")).otherwise(F.col("s_film_id")).alias("film_id"),
         F.col("tmdb_id"),
         *[F.when(in_batch, F.col(f"b_{a}")).otherwise(F.col(f"s_{a}")).alias(a) for a in FILM_ATTRIBUTES],
-        F.when(in_batch, F.coalesce(F.col("s_created_at"), ts)).otherwise(F.col("s_created_at")).alias("created_at"),
-        F.when(in_batch, ts).otherwise(F.col("s_updated_at")).alias("updated_at"),
+        F.when(in_batch, F.coalesce(F.col("s_created_at"), F.col("_created_at")))
+        .otherwise(F.col("s_created_at"))
+        .alias("created_at"),
+        F.when(in_batch, F.col("_updated_at")).otherwise(F.col("s_updated_at")).alias("updated_at"),
     ]
     return j.select(*out)
 

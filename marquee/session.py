@@ -7,6 +7,7 @@ never takes a written table with it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,17 @@ class JobFailure(RuntimeError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder of this session.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``). A local-mode session
+    without one, where every executor runs on this machine, gets a fresh folder here.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise JobFailure("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise JobFailure("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
 
 
