@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.rounding import mean_half_up
 from marquee.operators.links import MAX_BROADCAST_GENRES
-from marquee.session import bounded_broadcast
+from marquee.session import bounded_broadcast, literal_rows
 
 VIEW_COLUMNS = [
     "film_id",
@@ -184,7 +184,7 @@ def constraint_audit(films: DataFrame) -> DataFrame:
 def describe_columns(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Column names and Spark type names of ``df`` in declared order."""
     rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "ordinal int, column_name string, data_type string")
+    return literal_rows(spark, "ordinal int, column_name string, data_type string", rows)
 
 
 ORDERED_EXPORT_COLUMNS = ["row_no", "film_id", "tmdb_id", "title", "release_year", "budget", "revenue", "profit", "roi", "genres"]

@@ -10,10 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.schemas import FILM_ATTRIBUTES, FILM_COLUMNS
-from marquee.session import JobFailure, bounded_broadcast, fail_if_any
+from marquee.session import JobFailure, bounded_broadcast, fail_if_any, literal_rows
 
-# Source files per batch above which file offsets are joined by shuffle.
-MAX_BROADCAST_FILES = 1_000_000
 MAX_BROADCAST_GENRES = 100_000
 
 CAST_COLUMNS = [
@@ -87,9 +85,8 @@ def surrogate_keys(
     offsets = per_bucket.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     top = stored_films.select(F.coalesce(F.max("film_id"), F.lit(0)).cast("bigint")).scalar()
     ranked = Window.partitionBy(*bucket).orderBy(*within, "tmdb_id")
-    numbered = new.withColumn("_rn", F.row_number().over(ranked)).join(
-        bounded_broadcast(offsets, MAX_BROADCAST_FILES), list(bucket)
-    )
+    # One offset row per bucket: adaptive execution broadcasts it once its real size is known.
+    numbered = new.withColumn("_rn", F.row_number().over(ranked)).join(offsets, list(bucket))
     fresh = numbered.select(
         "tmdb_id",
         (top + F.col("_offset") + F.col("_rn")).cast("bigint").alias("film_id"),
@@ -228,7 +225,8 @@ def require_constraints(films: DataFrame, genres: DataFrame, links: DataFrame) -
     broken = [f"{r.constraint_name}={r.violations}" for r in results if not r.ok]
     if broken:
         raise JobFailure("store snapshot violates constraints: " + ", ".join(broken))
-    return films.sparkSession.createDataFrame(results, "constraint_name string, violations bigint, ok boolean")
+    return literal_rows(films.sparkSession, "constraint_name string, violations bigint, ok boolean",
+                        [tuple(r) for r in results])
 
 
 def delete_films(films: DataFrame, links: DataFrame, tmdb_ids: DataFrame):

@@ -73,10 +73,19 @@ def genre_decade_summary(fanout: DataFrame) -> DataFrame:
         measures.join(median, SUMMARY_KEYS, "left")
         .withColumn("median_roi", round_half_even(F.col("_median"), 3))
         .select(*SUMMARY_COLUMNS)
-        .orderBy(*SUMMARY_KEYS)
+        .transform(sorted_groups)
     )
 
 
+def sorted_groups(df: DataFrame) -> DataFrame:
+    """Sort a per-(genre, decade) result in one task.
+
+    The groups are bounded by the genre lookup times the decades, so one sorted task is
+    cheaper than a range-partitioned sort, which needs a sampling pass first.
+    """
+    return df.repartition(1).sortWithinPartitions(*SUMMARY_KEYS)
+
+
 def approx_genre_decade_summary(fanout: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
     """The summary with sketch-based distinct counts and medians, in one aggregation.
 
@@ -96,7 +105,7 @@ def approx_genre_decade_summary(fanout: DataFrame, rsd: float = 0.01, accuracy:
             F.rint(F.sum("budget") / F.count("budget")).alias("avg_budget"),
         )
         .select(*SUMMARY_COLUMNS)
-        .orderBy(*SUMMARY_KEYS)
+        .transform(sorted_groups)
     )
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, links, loader, quality, reports
+from marquee.operators.summary import sorted_groups
 from marquee.operators import store as store_ops
 from marquee.plans.extract import Extraction
 from marquee.plans.films import FilmBatch
 from marquee.plans.store import DEFAULT_RUN_TS, StoreMerge, open_store
-from marquee.session import JobFailure, durable, fail_if_any, new_run_dir
+from marquee.session import JobFailure, durable, fail_if_any, literal_rows, new_run_dir
 from marquee.sources import landing as landing_io
 from marquee.sources.csv import write_csv
 from marquee.sources.store import SnapshotStore, new_version
@@ -78,14 +79,14 @@ class BatchJob:
                 loaded = cleaned
 
         enriched = durable(batch.enriched())
-        summary = durable(batch.summary(enriched))
+        summary = sorted_groups(durable(batch.summary(enriched), "summary"))
         write_csv(enriched, f"{self.out}/exports/films_enriched")
         write_csv(summary, f"{self.out}/exports/genre_decade_summary")
         exported = spark.read.text(f"{self.out}/exports/films_enriched").count() - self._parts(
             f"{self.out}/exports/films_enriched"
         )
         status = "PASS" if exported == cleaned else "FAIL"
-        self.stages = spark.createDataFrame([(extracted, cleaned, loaded, exported, status)], STAGES_SCHEMA)
+        self.stages = literal_rows(spark, STAGES_SCHEMA, [(extracted, cleaned, loaded, exported, status)])
         self._report("stages", self.stages)
         if status == "FAIL":
             raise JobFailure(f"exported {exported} enriched rows for {cleaned} cleaned films")

@@ -134,7 +134,7 @@ def film_genre_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_decade_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rating against return by genre and decade, also written as the summary CSV."""
-    result = durable(FilmBatch.from_folder(spark, root).summary())
+    result = summary.sorted_groups(durable(FilmBatch.from_folder(spark, root).summary(), "summary"))
     write_csv(result, new_run_dir(spark, "summary-csv"))
     return result
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.operators import reports
 from marquee.operators import store as ops
 from marquee.plans.films import FilmBatch
-from marquee.session import durable, fail_if_any, new_run_dir
+from marquee.session import durable, fail_if_any, literal_rows, new_run_dir
 from marquee.sources.csv import write_csv
 from marquee.sources.store import SnapshotStore, new_version
 from marquee.sources.tables import TableFolder
@@ -45,7 +45,7 @@ class StoreMerge:
         self.stored_genres = store.read("genres")
         self.stored_links = store.read("film_genres")
         self.cast = ops.storage_cast(batch.films)
-        self.keys = ops.surrogate_keys(batch.films, self.stored_films)
+        self.keys = durable(ops.surrogate_keys(batch.films, self.stored_films), "keys")
 
     def films(self) -> DataFrame:
         return ops.upsert_films(self.stored_films, self.cast, self.keys, self.run_ts)
@@ -132,7 +132,7 @@ def enforce_constraints(spark: SparkSession, root: str) -> DataFrame:
 def delete_film_cascade(spark: SparkSession, root: str, tmdb_ids=(1000777,)) -> DataFrame:
     """Delete films by natural key with their links; returns the remaining links."""
     store = open_store(spark, root)
-    ids = spark.createDataFrame([(int(i),) for i in tmdb_ids], "tmdb_id bigint")
+    ids = literal_rows(spark, "tmdb_id bigint", [(int(i),) for i in tmdb_ids])
     films, links = ops.delete_films(store.read("films"), store.read("film_genres"), ids)
     version = new_version()
     store.write_version("films", films, version)
@@ -148,7 +148,7 @@ def delete_genre_restrict(spark: SparkSession, root: str, genre_ids=None) -> Dat
     if genre_ids is None:
         ids = genres.join(links.select("genre_id"), "genre_id", "left_anti").select("genre_id")
     else:
-        ids = spark.createDataFrame([(int(i),) for i in genre_ids], "genre_id int")
+        ids = literal_rows(spark, "genre_id int", [(int(i),) for i in genre_ids])
     kept = ops.delete_genres(genres, links, ids)
     version = new_version()
     out = store.write_version("genres", kept, version)

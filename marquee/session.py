@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class JobFailure(RuntimeError):
@@ -45,14 +46,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(root)
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+def durable(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    Used where a plan is read by several actions or where recomputation would repeat
-    expensive or non-repeatable work.
+    Used where a plan feeds several actions or where recomputing it would repeat costly
+    work. The plan runs once; the read-back has no lineage to recompute, so a lost
+    executor costs only a re-read.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def fail_if_any(violations: DataFrame, message: str, sample: int = 5) -> None:
@@ -63,10 +66,34 @@ def fail_if_any(violations: DataFrame, message: str, sample: int = 5) -> None:
         raise JobFailure(f"{message}: {shown}")
 
 
+_SIZE_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
 
     Beyond the bound the frame is returned as is and the planner chooses a shuffle join.
+    The check runs once per frame and bound.
+    """
+    key = hash((id(df), max_rows))
+    hit = _SIZE_CHECKED.get(key)
+    if hit is None or hit[0] is not df:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKED[key] = (df, small)
+    else:
+        small = hit[1]
+    return F.broadcast(df) if small else df
+
+
+def literal_rows(spark: SparkSession, schema: str | T.StructType, rows: list[tuple]) -> DataFrame:
+    """A small frame of literal rows built on the JVM (no Python worker is started).
+
+    For a handful of driver-side values such as check results or manifest entries.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in st.fields])
+    structs = [
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, st.fields)]) for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
