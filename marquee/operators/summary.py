@@ -86,7 +86,7 @@ def sorted_groups(df: DataFrame) -> DataFrame:
     return df.repartition(1).sortWithinPartitions(*SUMMARY_KEYS)
 
 
-def approx_genre_decade_summary(fanout: DataFrame, rsd: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+def approx_genre_decade_summary(fanout: DataFrame, rsd: float = 0.005, accuracy: int = 10_000) -> DataFrame:
     """The summary with sketch-based distinct counts and medians, in one aggregation.
 
     ``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group and

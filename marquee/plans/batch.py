@@ -176,17 +176,14 @@ def run_direct_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Da
     return f
 
 
-def sequential_year_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
-    """The films table after loading each extraction year as its own cleaned batch.
+def year_by_year_films(raw: DataFrame, stored: DataFrame, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The films table after loading each extraction year of ``raw`` as its own batch.
 
     Equivalent to upserting the years one after another (year i at ``run_ts + i``
     seconds), computed in one pass: each film takes the attributes of the last year that
     kept it, ``created_at`` of the first, and new films are numbered by first year, then
     source order. Cleaning groups by (year, film), so each year is deduplicated on its own.
     """
-    t = TableFolder(spark, root)
-    raw = t.raw_films()
-    stored = t.stored_films()
     idx = raw.select("extract_year").distinct().select(
         "extract_year", (F.dense_rank().over(Window.orderBy("extract_year")) - 1).alias("_i")
     )
@@ -209,6 +206,12 @@ def sequential_year_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS)
         F.col("_first.src_pos").alias("src_pos"),
         (start + F.make_interval(secs=F.col("_last._i"))).alias("_updated_at"),
         (start + F.make_interval(secs=F.col("_first._i"))).alias("_created_at"),
-    ))
+    ), "year-batches")
     keys = store_ops.surrogate_keys(batch, stored, bucket=("_first_i", "src_file"), within=("src_pos",))
     return store_ops.upsert_films_timed(stored, batch, keys)
+
+
+def sequential_year_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
+    """The films table after loading the landing one extraction year at a time."""
+    t = TableFolder(spark, root)
+    return year_by_year_films(t.raw_films(), t.stored_films(), run_ts)

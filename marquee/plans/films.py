@@ -179,7 +179,7 @@ def rating_roi_fit(spark: SparkSession, root: str) -> DataFrame:
     return summary.rating_roi_fit(fan)
 
 
-def approx_distinct_films(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_films(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Rows and an estimate of distinct films per extraction year."""
     raw = _raw(spark, root)
     return raw.groupBy("extract_year").agg(
