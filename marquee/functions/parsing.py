@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional fraction, optional exponent.
 NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Plain integers, the common case, parse without the exact-decimal step.
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
 # A calendar date written exactly as yyyy-MM-dd.
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -26,7 +28,7 @@ def integral_numeral(c: Column | str) -> Column:
     """
     c = _col(c)
     exact = c.try_cast(_EXACT)
-    return F.when(
+    return F.when(F.regexp_like(c, F.lit(PLAIN_INTEGER_PATTERN)), c.try_cast("bigint")).when(
         F.regexp_like(c, F.lit(NUMERAL_PATTERN)) & (exact == F.floor(exact)),
         exact.try_cast("bigint"),
     )
@@ -41,7 +43,7 @@ def numeral_double(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """A date when the text is exactly yyyy-MM-dd and a real calendar day, else null."""
     c = _col(c)
-    return F.when(F.regexp_like(c, F.lit(ISO_DATE_PATTERN)), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(F.regexp_like(c, F.lit(ISO_DATE_PATTERN)), c.try_cast("date"))
 
 
 def title_fallback(title: Column | str, original_title: Column | str) -> Column:

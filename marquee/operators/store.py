@@ -59,34 +59,41 @@ def storage_cast(films: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+# Rows numbered by one task at most when assigning surrogate keys.
+KEY_SLICE = 1_000_000
+
+
 def surrogate_keys(
     batch: DataFrame,
     stored_films: DataFrame,
     bucket: tuple[str, ...] = ("src_file",),
-    within: tuple[str, ...] = ("src_pos",),
+    within: str = "src_pos",
 ) -> DataFrame:
     """Map each batch film to its surrogate id; new films are numbered in arrival order.
 
     Arrival order is ``bucket`` then ``within`` (by default the source file, then the
     position in it). Stored ids never change. New films get ``M + rank``, M being the
-    largest stored id. The rank is a row number within each bucket plus the count of new
-    films in earlier buckets, so no single task numbers the whole batch.
+    largest stored id. The rank is a row number within slices of ``KEY_SLICE`` positions
+    plus the count of new films in earlier slices, so no task numbers more than one
+    slice, however large a single source file is.
     """
-    order_cols = [*bucket, *within]
-    keyed = batch.select("tmdb_id", *order_cols).join(
+    keyed = batch.select("tmdb_id", *bucket, within).join(
         stored_films.select("tmdb_id", F.col("film_id").alias("_stored_id")), "tmdb_id", "left"
     )
     existing = keyed.filter(F.col("_stored_id").isNotNull()).select(
         "tmdb_id", F.col("_stored_id").alias("film_id"), F.lit(False).alias("is_new")
     )
-    new = keyed.filter(F.col("_stored_id").isNull()).select("tmdb_id", *order_cols)
-    per_bucket = new.groupBy(*bucket).agg(F.count("*").alias("_n"))
-    before = Window.orderBy(*bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(*bucket, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    slices = [*bucket, "_slice"]
+    new = keyed.filter(F.col("_stored_id").isNull()).select(
+        "tmdb_id", *bucket, within, F.floor(F.col(within) / KEY_SLICE).alias("_slice")
+    )
+    per_slice = new.groupBy(*slices).agg(F.count("*").alias("_n"))
+    before = Window.orderBy(*slices).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(*slices, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     top = stored_films.select(F.coalesce(F.max("film_id"), F.lit(0)).cast("bigint")).scalar()
-    ranked = Window.partitionBy(*bucket).orderBy(*within, "tmdb_id")
-    # One offset row per bucket: adaptive execution broadcasts it once its real size is known.
-    numbered = new.withColumn("_rn", F.row_number().over(ranked)).join(offsets, list(bucket))
+    ranked = Window.partitionBy(*slices).orderBy(within, "tmdb_id")
+    # One offset row per slice: adaptive execution broadcasts it once its real size is known.
+    numbered = new.withColumn("_rn", F.row_number().over(ranked)).join(offsets, slices)
     fresh = numbered.select(
         "tmdb_id",
         (top + F.col("_offset") + F.col("_rn")).cast("bigint").alias("film_id"),

@@ -207,7 +207,7 @@ def year_by_year_films(raw: DataFrame, stored: DataFrame, run_ts=DEFAULT_RUN_TS)
         (start + F.make_interval(secs=F.col("_last._i"))).alias("_updated_at"),
         (start + F.make_interval(secs=F.col("_first._i"))).alias("_created_at"),
     ), "year-batches")
-    keys = store_ops.surrogate_keys(batch, stored, bucket=("_first_i", "src_file"), within=("src_pos",))
+    keys = store_ops.surrogate_keys(batch, stored, bucket=("_first_i", "src_file"), within="src_pos")
     return store_ops.upsert_films_timed(stored, batch, keys)
 
 
