@@ -70,9 +70,10 @@ def read_films(spark: SparkSession, landing: str) -> DataFrame:
     ``src_file`` is ``films_<year>.json``; ``landed_at`` is the file's write time.
     """
     raw = (
-        spark.read.option("wholetext", "true")
-        .schema(T.StructType([T.StructField("value", T.StringType()), T.StructField("extract_year", T.IntegerType())]))
-        .text(f"{landing}/films")
+        spark.read.schema(
+            T.StructType([T.StructField("value", T.StringType()), T.StructField("extract_year", T.IntegerType())])
+        )
+        .text(f"{landing}/films", wholetext=True)
         .select("value", "extract_year", F.col("_metadata.file_modification_time").alias("landed_at"))
     )
     rows = raw.select(
@@ -89,8 +90,36 @@ def read_films(spark: SparkSession, landing: str) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_FILMS.fields])
 
 
+def scan_json_arrays(spark: SparkSession, paths: str) -> DataFrame:
+    """Landing files named ``films_<year>[_<batch>].json``, each one JSON array of records.
+
+    Rows come out as the raw films table: ``src_file`` is the file name, ``src_pos`` the
+    position in its array, ``extract_year`` the year in the name and ``landed_at`` the
+    file's write time. Each file is read whole, so a file must fit one task; files are
+    one extraction batch, which the listing's page cap bounds.
+    """
+    raw = spark.read.text(paths, wholetext=True).select(
+        "value",
+        F.col("_metadata.file_name").alias("src_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    rows = raw.select(
+        "src_file",
+        "landed_at",
+        F.regexp_extract("src_file", r"^films_([0-9]{4})", 1).cast("int").alias("extract_year"),
+        F.posexplode(F.from_json("value", T.ArrayType(FILM_RECORD))).alias("src_pos", "r"),
+    )
+    return rows.select(
+        "src_file",
+        F.col("src_pos").cast("int").alias("src_pos"),
+        "extract_year",
+        "landed_at",
+        *[F.col("r")[c].alias(c) for c in RECORD_COLUMNS],
+    ).select(*[F.col(f.name).cast(f.dataType) for f in RAW_FILMS.fields])
+
+
 def read_genres(spark: SparkSession, landing: str) -> DataFrame:
-    raw = spark.read.option("wholetext", "true").text(f"{landing}/genres")
+    raw = spark.read.text(f"{landing}/genres", wholetext=True)
     item = T.ArrayType(T.StructType([T.StructField("id", T.IntegerType()), T.StructField("name", T.StringType())]))
     return raw.select(F.explode(F.from_json("value", item)).alias("g")).select(
         F.col("g.id").alias("genre_id"), F.col("g.name").alias("name")
@@ -101,5 +130,5 @@ def landed_years(spark: SparkSession, landing: str) -> DataFrame:
     """Years with a landed file, empty arrays included."""
     raw = spark.read.schema(
         T.StructType([T.StructField("value", T.StringType()), T.StructField("extract_year", T.IntegerType())])
-    ).option("wholetext", "true").text(f"{landing}/films")
+    ).text(f"{landing}/films", wholetext=True)
     return raw.select("extract_year").distinct()
