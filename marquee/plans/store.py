@@ -59,22 +59,26 @@ class StoreMerge:
     def write(self, films: bool = True, genres: bool = True, links: bool = True) -> dict[str, DataFrame]:
         """Write the requested new snapshots, check them together, then publish them.
 
-        Nothing is published when any constraint fails; the unpublished version folders
-        are left for inspection and never read.
+        Merged genre names and the batch's genre references are checked before anything
+        is written. The declared constraints are then checked on the written snapshots;
+        nothing is published when any fails, and the unpublished version folders are
+        never read.
         """
         version = new_version()
-        out = {}
+        merged_genres = self.genres() if genres else self.stored_genres
         if genres:
-            g = self.store.write_version("genres", self.genres(), version)
-            fail_if_any(g.groupBy("name").count().filter("count > 1").select("name"),
+            fail_if_any(merged_genres.groupBy("name").count().filter("count > 1").select("name"),
                         "merged genres would hold a name twice")
-            out["genres"] = g
+        if links:
+            fresh = ops.batch_links(self.batch.pruned, self.keys)
+            fail_if_any(ops.unknown_genre_links(fresh, merged_genres),
+                        "batch links name genres the store lacks")
+        out = {}
+        if genres:
+            out["genres"] = self.store.write_version("genres", merged_genres, version)
         if films:
             out["films"] = self.store.write_version("films", self.films(), version)
         if links:
-            fresh = ops.batch_links(self.batch.pruned, self.keys)
-            known = out.get("genres", self.stored_genres)
-            fail_if_any(ops.unknown_genre_links(fresh, known), "batch links name genres the store lacks")
             out["film_genres"] = self.store.write_version("film_genres", self.links(), version)
         ops.require_constraints(
             out.get("films", self.stored_films),

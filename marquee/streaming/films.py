@@ -55,11 +55,12 @@ class FilmStream:
     def links_path(self) -> str:
         return f"{self.dir}/links"
 
-    def start(self, stream: DataFrame, on_batch=None, available_now: bool = True):
+    def start(self, stream: DataFrame, on_batch=None, available_now: bool = True, keep_report: bool = True):
         """Start the two streaming queries (per-film state, links); returns both handles.
 
         ``on_batch(spark, batch_id)`` runs after each micro-batch's state is written, to
-        keep downstream tables current.
+        keep downstream tables current. With ``keep_report`` the cleaning report is
+        rewritten from the per-film state after every micro-batch.
         """
         typed = cleaning.typed_films(stream)
         ok = cleaning.required_present(self.rules)
@@ -83,6 +84,8 @@ class FilmStream:
             out = batch.select(*CANDIDATE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
             # Overwriting the batch's own folder makes a replayed micro-batch idempotent.
             out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            if keep_report:
+                self.report().write.mode("overwrite").parquet(f"{self.dir}/report/batch={batch_id}")
             if on_batch is not None:
                 on_batch(self.spark, batch_id)
 
@@ -107,11 +110,17 @@ class FilmStream:
         )
         return q_state, q_links
 
-    def drain(self, stream: DataFrame, on_batch=None) -> None:
+    def drain(self, stream: DataFrame, on_batch=None, keep_report: bool = True) -> None:
         """Process everything that has landed, then stop."""
-        for q in self.start(stream, on_batch, available_now=True):
+        for q in self.start(stream, on_batch, available_now=True, keep_report=keep_report):
             q.awaitTermination()
 
+    def current_report(self) -> DataFrame:
+        """The cleaning report as of the last finished micro-batch."""
+        reports = self.spark.read.parquet(f"{self.dir}/report")
+        last = reports.agg(F.max("batch")).scalar()
+        return reports.filter(F.col("batch") == last).drop("batch")
+
     def candidates(self) -> DataFrame:
         deltas = self.spark.read.parquet(self.candidates_path)
         return latest_per_key(deltas.drop("batch"), ["tmdb_id"])
