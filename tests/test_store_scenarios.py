@@ -143,3 +143,15 @@ def test_new_ids_follow_source_order_above_the_largest(spark):
     )
     keys = {r.tmdb_id: (r.film_id, r.is_new) for r in ops.surrogate_keys(batch, stored).collect()}
     assert keys == {5: (40, False), 9: (41, True), 8: (42, True), 7: (43, True)}
+
+
+def test_views_answer_sql_reports(spark):
+    from marquee.sources.store import register_views
+
+    store = empty_store(spark)
+    load(spark, store, edge_rows(), T1)
+    register_views(store, prefix="t_")
+    top = spark.sql("SELECT title FROM t_films ORDER BY revenue DESC, film_id LIMIT 1").collect()
+    assert top[0].title == "T5"
+    view = spark.sql("SELECT genres FROM t_v_films_enriched WHERE tmdb_id = 1").collect()
+    assert view[0].genres == "Action, Drama"
