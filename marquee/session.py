@@ -67,6 +67,7 @@ def fail_if_any(violations: DataFrame, message: str, sample: int = 5) -> None:
 
 
 _SIZE_CHECKED: dict[int, tuple[DataFrame, bool]] = {}
+_SIZE_CHECKS_KEPT = 64
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
@@ -79,6 +80,8 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     hit = _SIZE_CHECKED.get(key)
     if hit is None or hit[0] is not df:
         small = df.limit(max_rows + 1).count() <= max_rows
+        if len(_SIZE_CHECKED) >= _SIZE_CHECKS_KEPT:
+            _SIZE_CHECKED.pop(next(iter(_SIZE_CHECKED)))
         _SIZE_CHECKED[key] = (df, small)
     else:
         small = hit[1]
