@@ -226,10 +226,22 @@ def constraint_violations(films: DataFrame, genres: DataFrame, links: DataFrame)
     return out.withColumn("ok", F.col("violations") == 0)
 
 
-def require_constraints(films: DataFrame, genres: DataFrame, links: DataFrame) -> DataFrame:
-    """Evaluate every constraint; raise when any is violated, else return the results."""
+# The constraints that a new snapshot of each table can break.
+CONSTRAINTS_OF = {
+    "films": {"films_pkey", "films_tmdb_id_key", "films_not_null", "chk_budget_positive",
+              "chk_revenue_positive", "chk_vote_count", "film_genres_film_id_fkey"},
+    "genres": {"genres_pkey", "genres_name_key", "film_genres_genre_id_fkey"},
+    "film_genres": {"film_genres_pkey", "film_genres_film_id_fkey", "film_genres_genre_id_fkey"},
+}
+
+
+def require_constraints(films: DataFrame, genres: DataFrame, links: DataFrame,
+                        written: tuple[str, ...] = ("films", "genres", "film_genres")) -> DataFrame:
+    """Evaluate every constraint; raise when one that the ``written`` tables can break is
+    violated, else return the results."""
     results = constraint_violations(films, genres, links).collect()
-    broken = [f"{r.constraint_name}={r.violations}" for r in results if not r.ok]
+    relevant = set().union(*(CONSTRAINTS_OF[t] for t in written))
+    broken = [f"{r.constraint_name}={r.violations}" for r in results if not r.ok and r.constraint_name in relevant]
     if broken:
         raise JobFailure("store snapshot violates constraints: " + ", ".join(broken))
     return literal_rows(films.sparkSession, "constraint_name string, violations bigint, ok boolean",

@@ -41,15 +41,22 @@ parsed AS (
 ),
 plan AS (
   SELECT run_id, extract_year,
-         min(page) FILTER (WHERE good AND page >= least(COALESCE(j.total_pages, 1), 500)) AS last_page
+         min(page) FILTER (WHERE good AND page >= least(COALESCE(j.total_pages, 1), 500)) AS last_page,
+         list(page) FILTER (WHERE good) AS good_pages
   FROM parsed GROUP BY run_id, extract_year
 ),
+reach AS (
+  SELECT run_id, extract_year, last_page,
+         (SELECT min(p) FROM range(1, COALESCE(len(good_pages), 0) + 2) t(p)
+          WHERE NOT list_contains(COALESCE(good_pages, []), p)) - 1 AS contiguous
+  FROM plan
+),
 candidates AS (
   SELECT p.run_id, p.extract_year, p.page,
          CAST(generate_subscripts(p.j.results, 1) - 1 AS INTEGER) AS pos_in_page,
          unnest(p.j.results) AS r
-  FROM parsed p JOIN plan USING (run_id, extract_year)
-  WHERE p.page BETWEEN 1 AND plan.last_page
+  FROM parsed p JOIN reach USING (run_id, extract_year)
+  WHERE p.page BETWEEN 1 AND COALESCE(least(reach.last_page, reach.contiguous), reach.contiguous)
 )
 """
 

@@ -84,6 +84,7 @@ class StoreMerge:
             out.get("films", self.stored_films),
             out.get("genres", self.stored_genres),
             out.get("film_genres", self.stored_links),
+            tuple(out),
         )
         self.store.publish({name: version for name in out})
         return out

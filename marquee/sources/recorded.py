@@ -76,20 +76,28 @@ def listing_pages_read(listing_pages: DataFrame, rules: FilmRules = DEFAULT_RULE
               F.lit("a page to read has no usable response"))
         .when(~contiguous, F.lit("a page to read was never requested"))
     )
+    # Pages readable in sequence from page 1: up to the first page that is bad or missing.
+    first_gap = F.array_min(F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size("_good_pages"), F.lit(0)) + 1),
+        lambda p: ~F.array_contains(F.col("_good_pages"), p),
+    ))
+    read_upto = F.when(upto.isNull(), first_gap - 1).otherwise(F.least(upto, first_gap - 1))
     return per_year.filter(F.col("_has_first")).select(
-        "run_id", "extract_year", "last_page", failure.alias("failure")
+        "run_id", "extract_year", "last_page", failure.alias("failure"), read_upto.alias("read_upto")
     )
 
 
 def listing_candidates(listing_pages: DataFrame, rules: FilmRules = DEFAULT_RULES) -> DataFrame:
-    """Candidate film records of every read page, with the page plan's failure attached.
+    """Candidate film records of every page read, in listing order.
 
-    Columns: run_id, extract_year, page, pos_in_page, the listing fields, failure.
+    For a year whose paging fails, the pages read before the failing page are included;
+    callers that must fail on such a year check ``listing_pages_read`` first.
+    Columns: run_id, extract_year, page, pos_in_page, the listing fields.
     """
     plan = listing_pages_read(listing_pages, rules)
     pages = _effective(listing_pages, ["run_id", "extract_year", "page"], rules)
     read = pages.join(plan, ["run_id", "extract_year"]).filter(
-        (F.col("page") >= 1) & (F.col("page") <= F.col("last_page")) & F.col("failure").isNull()
+        (F.col("page") >= 1) & (F.col("page") <= F.col("read_upto"))
     )
     results = F.from_json(F.col("_e.body"), LISTING_BODY)["results"]
     exploded = read.select("run_id", "extract_year", "page", F.posexplode(results).alias("pos_in_page", "r"))
