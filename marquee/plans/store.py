@@ -20,7 +20,7 @@ from marquee.sources.store import SnapshotStore, new_version
 from marquee.sources.tables import TableFolder
 
 # Load time used when a job is run without one.
-DEFAULT_RUN_TS = dt.datetime(2026, 5, 1, 0, 0, 0)
+DEFAULT_RUN_TS = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 
 
 def open_store(spark: SparkSession, root: str, store_root: str | None = None) -> SnapshotStore:
