@@ -42,10 +42,12 @@ class FilmStream:
     folder. Run ``start`` and wait for it (or ``drain``) to process what has landed.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, rules: FilmRules = DEFAULT_RULES):
+    def __init__(self, spark: SparkSession, state_dir: str, rules: FilmRules = DEFAULT_RULES,
+                 compact_every: int = 8):
         self.spark = spark
         self.dir = state_dir.rstrip("/")
         self.rules = rules
+        self.compact_every = compact_every
 
     @property
     def candidates_path(self) -> str:
@@ -84,6 +86,8 @@ class FilmStream:
             out = batch.select(*CANDIDATE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
             # Overwriting the batch's own folder makes a replayed micro-batch idempotent.
             out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+            if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
+                self.compact(batch_id)
             if keep_report:
                 self.report().write.mode("overwrite").parquet(f"{self.dir}/report/batch={batch_id}")
             if on_batch is not None:
@@ -121,9 +125,42 @@ class FilmStream:
         last = reports.agg(F.max("batch")).scalar()
         return reports.filter(F.col("batch") == last).drop("batch")
 
+    @property
+    def compacted_path(self) -> str:
+        return f"{self.dir}/compacted"
+
+    def _latest_compaction(self) -> int | None:
+        """The newest micro-batch a compaction covers, from the folder names."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        root = jvm.org.apache.hadoop.fs.Path(self.compacted_path)
+        fs = root.getFileSystem(conf)
+        if not fs.exists(root):
+            return None
+        done = [
+            int(st.getPath().getName().split("=", 1)[1])
+            for st in fs.listStatus(root)
+            if st.getPath().getName().startswith("upto=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def candidates(self) -> DataFrame:
+        """The latest state row per film: the newest compaction plus the changes after it."""
         deltas = self.spark.read.parquet(self.candidates_path)
-        return latest_per_key(deltas.drop("batch"), ["tmdb_id"])
+        upto = self._latest_compaction()
+        if upto is not None:
+            base = self.spark.read.parquet(f"{self.compacted_path}/upto={upto}")
+            deltas = base.unionByName(deltas.filter(F.col("batch") > upto).drop("batch"))
+        else:
+            deltas = deltas.drop("batch")
+        return latest_per_key(deltas, ["tmdb_id"])
+
+    def compact(self, upto: int) -> None:
+        """Write the latest row per film as of micro-batch ``upto``; older changes are then
+        no longer read. Rewriting the same ``upto`` after a replay gives the same files."""
+        current = self.candidates().select(*CANDIDATE_COLUMNS).withColumn("batch_id", F.lit(upto))
+        current.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
 
     def links(self) -> DataFrame:
         return self.spark.read.parquet(self.links_path).select("tmdb_id", "genre_id").distinct()
