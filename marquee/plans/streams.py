@@ -36,8 +36,11 @@ def genre_decade_summary(spark: SparkSession, landing: str, state_dir: str, genr
 
 
 def store_upsert(spark: SparkSession, landing: str, state_dir: str, store: SnapshotStore,
-                 start_ts: dt.datetime = DEFAULT_RUN_TS, files_per_trigger: int = 1) -> DataFrame:
-    """Upsert films into ``store`` after every micro-batch; returns the films table."""
+                 start_ts: dt.datetime = DEFAULT_RUN_TS, files_per_trigger: int = 1,
+                 every: int = 1) -> DataFrame:
+    """Upsert films into ``store`` every ``every`` micro-batches; returns the films table."""
     stream = FilmStream(spark, state_dir)
-    stream.drain(landing_stream(spark, landing, files_per_trigger), StreamStoreUpsert(stream, store, start_ts))
+    upsert = StreamStoreUpsert(stream, store, start_ts, every)
+    stream.drain(landing_stream(spark, landing, files_per_trigger), upsert, keep_report=False)
+    upsert.flush()
     return store.read("films")

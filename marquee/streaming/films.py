@@ -180,26 +180,44 @@ class FilmStream:
 
 
 class StreamStoreUpsert:
-    """Upsert cleaned films into the store after every micro-batch.
+    """Upsert cleaned films into the store as micro-batches arrive.
 
-    Each micro-batch's films are those whose state changed in it; after the ranges, a
-    film still valid is upserted (stored id kept, new ids above the largest), a film
-    that became invalid is left in the store as it was.
+    Films whose state changed since the last upsert are merged every ``every``
+    micro-batches (and by ``flush`` at the end); after the ranges, a film still valid is
+    upserted (stored id kept, new ids above the largest), a film that became invalid is
+    left in the store as it was. Each upsert publishes a new films snapshot, so ``every``
+    trades freshness against rewriting the table.
     """
 
-    def __init__(self, stream: FilmStream, store: SnapshotStore, start_ts: dt.datetime):
+    def __init__(self, stream: FilmStream, store: SnapshotStore, start_ts: dt.datetime, every: int = 1):
         self.stream = stream
         self.store = store
         self.start_ts = start_ts
+        self.every = max(1, every)
+        self.done_upto = -1
+        self.last_seen = -1
 
     def __call__(self, spark: SparkSession, batch_id: int) -> None:
-        delta = spark.read.parquet(f"{self.stream.candidates_path}/batch={batch_id}")
-        changed = cleaning.clean_from_candidates(delta.select(*CANDIDATE_COLUMNS), self.stream.rules)
+        self.last_seen = batch_id
+        if (batch_id + 1) % self.every == 0:
+            self._upsert(spark, batch_id)
+
+    def flush(self) -> None:
+        """Upsert the changes not merged yet."""
+        if self.last_seen > self.done_upto:
+            self._upsert(self.stream.spark, self.last_seen)
+
+    def _upsert(self, spark: SparkSession, upto: int) -> None:
+        deltas = spark.read.parquet(self.stream.candidates_path).filter(
+            (F.col("batch") > self.done_upto) & (F.col("batch") <= upto)
+        )
+        latest = latest_per_key(deltas.drop("batch"), ["tmdb_id"]).select(*CANDIDATE_COLUMNS)
+        changed = cleaning.clean_from_candidates(latest, self.stream.rules)
         stored = self.store.read("films")
         keys = store_ops.surrogate_keys(changed, stored)
-        run_ts = self.start_ts + dt.timedelta(seconds=batch_id)
+        run_ts = self.start_ts + dt.timedelta(seconds=upto)
         films = store_ops.upsert_films(stored, store_ops.storage_cast(changed), keys, run_ts)
-        version = f"{new_version()}-b{batch_id}"
+        version = f"{new_version()}-b{upto}"
         self.store.write_version("films", films, version)
         self.store.publish({"films": version})
-
+        self.done_upto = upto
