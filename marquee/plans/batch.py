@@ -28,6 +28,7 @@ from marquee.sources.tables import TableFolder
 log = logging.getLogger(__name__)
 
 STAGES_SCHEMA = "extracted bigint, cleaned bigint, loaded bigint, exported bigint, status string"
+REPORT_SCHEMA = "stage string, rows_in bigint, rows_out bigint, dropped bigint, reason string"
 
 
 class BatchJob:
@@ -49,16 +50,15 @@ class BatchJob:
 
     def run(self) -> dict[str, DataFrame]:
         spark, batch = self.spark, self.batch
-        batch.candidates = durable(batch.candidates)
-        batch.films = durable(cleaning.clean_from_candidates(batch.candidates))
-        batch.pruned = durable(links.prune_links(batch.links, batch.films))
-        extracted = batch.candidates.agg(
-            (F.sum("n_complete") + F.sum("n_incomplete")).alias("n")
-        ).collect()[0].n or 0
+        batch.candidates = durable(batch.candidates, "candidates")
+        batch.films = durable(cleaning.clean_from_candidates(batch.candidates), "films")
+        batch.pruned = durable(links.prune_links(batch.links, batch.films), "pruned")
         gate = quality.enforce_quality(spark, quality.quality_checks(batch.films, batch.pruned, batch.genres))
-        self._report("cleaning_report", batch.report())
+        report = batch.report().collect()
+        self._report("cleaning_report", literal_rows(spark, REPORT_SCHEMA, [tuple(r) for r in report]))
         self._report("quality_gate", gate)
-        cleaned = batch.films.count()
+        extracted = report[0].rows_in
+        cleaned = report[-1].rows_out
 
         loaded = None
         if self.store is not None:
@@ -82,9 +82,7 @@ class BatchJob:
         summary = sorted_groups(durable(batch.summary(enriched), "summary"))
         write_csv(enriched, f"{self.out}/exports/films_enriched")
         write_csv(summary, f"{self.out}/exports/genre_decade_summary")
-        exported = spark.read.text(f"{self.out}/exports/films_enriched").count() - self._parts(
-            f"{self.out}/exports/films_enriched"
-        )
+        exported = self._data_lines(f"{self.out}/exports/films_enriched")
         status = "PASS" if exported == cleaned else "FAIL"
         self.stages = literal_rows(spark, STAGES_SCHEMA, [(extracted, cleaned, loaded, exported, status)])
         self._report("stages", self.stages)
@@ -92,10 +90,13 @@ class BatchJob:
             raise JobFailure(f"exported {exported} enriched rows for {cleaned} cleaned films")
         return {"enriched": enriched, "summary": summary, "stages": self.stages, "gate": gate}
 
-    def _parts(self, path: str) -> int:
-        """Number of CSV part files, each of which starts with a header line."""
+    def _data_lines(self, path: str) -> int:
+        """Records written to a CSV folder, read back as CSV (headers skipped, quoted line
+        breaks kept inside their record)."""
         return (
-            self.spark.read.text(path).select(F.input_file_name().alias("f")).distinct().count()
+            self.spark.read.options(header="true", multiLine="true", escape='"', quote='"')
+            .csv(path)
+            .count()
         )
 
 
