@@ -166,7 +166,9 @@ def genre_coverage(genres: DataFrame, links: DataFrame) -> DataFrame:
 def roi_by_genre(films: DataFrame, links: DataFrame, genres: DataFrame, k: int = 10) -> DataFrame:
     """Genres with the highest mean unrounded roi, rounded half away from zero to 2 dp."""
     dim = bounded_broadcast(genres.select("genre_id", F.col("name").alias("genre")), MAX_BROADCAST_GENRES)
-    rows = films.select("film_id", (F.col("revenue").cast("double") / F.col("budget").cast("double")).alias("r"))
+    rows = films.select(
+        "film_id", F.try_divide(F.col("revenue").cast("double"), F.col("budget").cast("double")).alias("r")
+    )
     joined = links.join(dim, "genre_id").join(rows, "film_id")
     return (
         joined.groupBy("genre")

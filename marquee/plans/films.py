@@ -172,7 +172,7 @@ def rating_roi_fit(spark: SparkSession, root: str) -> DataFrame:
     batch = FilmBatch.from_folder(spark, root)
     fan = batch.fanout().join(
         batch.films.select(
-            "tmdb_id", (F.col("revenue").cast("double") / F.col("budget").cast("double")).alias("ratio")
+            "tmdb_id", F.try_divide(F.col("revenue").cast("double"), F.col("budget").cast("double")).alias("ratio")
         ),
         "tmdb_id",
     )
