@@ -54,9 +54,13 @@ class FilmBatch:
         return metrics.enriched_films(self.films, self.pruned, self.genres)
 
     def fanout(self, enriched: DataFrame | None = None) -> DataFrame:
-        return metrics.film_genre_fanout(
-            enriched if enriched is not None else self.enriched(), self.pruned, self.genres
-        )
+        """Film-genre rows with the film's metrics.
+
+        Without an enriched frame the metrics come straight from the cleaned films, so
+        the per-film genre names (not needed here) are never aggregated.
+        """
+        source = enriched if enriched is not None else metrics.with_metrics(self.films)
+        return metrics.film_genre_fanout(source, self.pruned, self.genres)
 
     def summary(self, enriched: DataFrame | None = None) -> DataFrame:
         return summary.genre_decade_summary(self.fanout(enriched))
