@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, links, loader, quality, reports
-from marquee.operators.summary import sorted_groups
 from marquee.operators import store as store_ops
 from marquee.plans.extract import Extraction
 from marquee.plans.films import FilmBatch
@@ -79,7 +78,8 @@ class BatchJob:
                 loaded = cleaned
 
         enriched = durable(batch.enriched())
-        summary = sorted_groups(durable(batch.summary(enriched), "summary"))
+        # One row per genre and decade: small enough to keep in memory for the export.
+        summary = batch.summary(enriched).persist()
         write_csv(enriched, f"{self.out}/exports/films_enriched")
         write_csv(summary, f"{self.out}/exports/genre_decade_summary")
         exported = self._data_lines(f"{self.out}/exports/films_enriched")

@@ -138,7 +138,8 @@ def film_genre_fanout(spark: SparkSession, root: str) -> DataFrame:
 
 def genre_decade_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rating against return by genre and decade, also written as the summary CSV."""
-    result = summary.sorted_groups(durable(FilmBatch.from_folder(spark, root).summary(), "summary"))
+    # One row per genre and decade: small enough to keep in memory for the export.
+    result = FilmBatch.from_folder(spark, root).summary().persist()
     write_csv(result, new_run_dir(spark, "summary-csv"))
     return result
 
