@@ -26,22 +26,6 @@ from marquee.rules import CLEANING_STAGES, DEFAULT_RULES, FilmRules
 
 SOURCE_ORDER = ("src_file", "src_pos")
 
-FLAT_COLUMNS = [
-    "src_file",
-    "src_pos",
-    "tmdb_id",
-    "imdb_id",
-    "title",
-    "release_date",
-    "budget",
-    "revenue",
-    "runtime",
-    "vote_count",
-    "vote_average",
-    "popularity",
-    "original_language",
-]
-
 TYPED_COLUMNS = [
     "tmdb_id",
     "imdb_id",
