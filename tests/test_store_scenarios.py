@@ -155,3 +155,14 @@ def test_views_answer_sql_reports(spark):
     assert top[0].title == "T5"
     view = spark.sql("SELECT genres FROM t_v_films_enriched WHERE tmdb_id = 1").collect()
     assert view[0].genres == "Action, Drama"
+
+
+def test_numbering_across_position_slices(spark, monkeypatch):
+    monkeypatch.setattr(ops, "KEY_SLICE", 2)
+    stored = spark.createDataFrame([], STORED_FILMS)
+    rows = [(100 + p, "films_2010_0000.json", p) for p in (7, 0, 3, 5, 1, 2)]
+    rows += [(200 + p, "films_2009_0000.json", p) for p in (4, 1)]
+    batch = spark.createDataFrame(rows, "tmdb_id bigint, src_file string, src_pos int")
+    keys = {r.tmdb_id: r.film_id for r in ops.surrogate_keys(batch, stored).collect()}
+    in_order = [201, 204, 100, 101, 102, 103, 105, 107]
+    assert [keys[t] for t in in_order] == list(range(1, 9))
