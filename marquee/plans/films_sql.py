@@ -289,3 +289,20 @@ SELECT src_file, CAST(count(*) AS BIGINT) AS records,
                                   ELSE COALESCE(genre_ids, []::INTEGER[]) END)), 0) AS BIGINT) AS links
 FROM raw_films GROUP BY src_file
 """
+
+
+def _csv_field(expr: str) -> str:
+    """A value as one CSV field: empty for null, quoted when it holds a comma, quote or line break."""
+    v = f"COALESCE(CAST({expr} AS VARCHAR), '')"
+    return (
+        f"CASE WHEN regexp_matches({v}, '[,\"\\n\\r]') "
+        f"THEN '\"' || replace({v}, '\"', '\"\"') || '\"' ELSE {v} END"
+    )
+
+
+SUMMARY_CSV_LINES_SQL = f"""
+SELECT {" || ',' || ".join(_csv_field(c) for c in (
+    "genre_name", "decade", "film_count", "avg_vote_average", "avg_roi", "median_roi",
+    "total_profit", "avg_budget"))} AS line
+FROM ({GENRE_DECADE_SUMMARY_SQL}) s
+"""

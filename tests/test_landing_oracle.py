@@ -21,6 +21,7 @@ CASES = [
     ("enriched_films", films_sql.ENRICHED_FILMS_SQL),
     ("film_genre_fanout", films_sql.FILM_GENRE_FANOUT_SQL),
     ("genre_decade_summary", films_sql.GENRE_DECADE_SUMMARY_SQL),
+    ("summary_csv_lines", films_sql.SUMMARY_CSV_LINES_SQL),
     ("orphan_links", films_sql.ORPHAN_LINKS_SQL),
     ("tier_performance_matrix", films_sql.TIER_PERFORMANCE_MATRIX_SQL),
     ("rating_roi_correlation", films_sql.RATING_ROI_CORRELATION_SQL),
