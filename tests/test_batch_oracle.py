@@ -12,6 +12,7 @@ CASES = [
     ("reconcile_stages", batch_sql.RECONCILE_STAGES_SQL),
     ("run_etl", films_sql.GENRE_DECADE_SUMMARY_SQL),
     ("run_etl_csv_only", films_sql.ENRICHED_FILMS_SQL),
+    ("sequential_year_load", batch_sql.SEQUENTIAL_YEAR_LOAD_SQL),
 ]
 
 
