@@ -31,8 +31,19 @@ def cleaned_films(spark: SparkSession, landing: str, state_dir: str, files_per_t
 
 def genre_decade_summary(spark: SparkSession, landing: str, state_dir: str, genres: DataFrame,
                          files_per_trigger: int = 1) -> DataFrame:
-    """The genre-by-decade summary of everything landed so far."""
-    return clean_films_stream(spark, landing, state_dir, files_per_trigger).summary(genres)
+    """The genre-by-decade summary of everything landed so far.
+
+    After every micro-batch the summary is rewritten from the per-film state under
+    ``<state_dir>/summary/batch=<n>`` (one row per genre and decade), so a dashboard can
+    read it while records are still arriving. The returned summary is the final one.
+    """
+    stream = FilmStream(spark, state_dir)
+
+    def refresh(session: SparkSession, batch_id: int) -> None:
+        stream.summary(genres).write.mode("overwrite").parquet(f"{stream.dir}/summary/batch={batch_id}")
+
+    stream.drain(landing_stream(spark, landing, files_per_trigger), refresh, keep_report=False)
+    return stream.summary(genres)
 
 
 def store_upsert(spark: SparkSession, landing: str, state_dir: str, store: SnapshotStore,
