@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, links, loader, metrics, summary
+from marquee.operators import links as links_ops
 from marquee.session import durable, new_run_dir
 from marquee.sources.csv import read_csv_lines, write_csv
 from marquee.sources.tables import TableFolder
@@ -29,14 +30,16 @@ class FilmBatch:
         self.links = links.explode_links(raw)
         self.pruned = links.prune_links(self.links, self.films)
 
-    def materialize(self) -> "FilmBatch":
-        """Write the cleaned films and pruned links once to the shared checkpoint folder.
+    def materialize(self, links: bool = True) -> "FilmBatch":
+        """Write the cleaned films (and the pruned links) once to the shared checkpoint folder.
 
         Jobs that run several actions over the batch (merges, checks, exports) read the
         written copy instead of recomputing the cleaning plan for each action.
         """
-        self.films = durable(self.films)
-        self.pruned = durable(self.pruned)
+        self.films = durable(self.films, "films")
+        self.pruned = links_ops.prune_links(self.links, self.films)
+        if links:
+            self.pruned = durable(self.pruned, "pruned")
         return self
 
     @classmethod

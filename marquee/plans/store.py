@@ -45,7 +45,14 @@ class StoreMerge:
         self.stored_genres = store.read("genres")
         self.stored_links = store.read("film_genres")
         self.cast = ops.storage_cast(batch.films)
-        self.keys = durable(ops.surrogate_keys(batch.films, self.stored_films), "keys")
+        self._keys = None
+
+    @property
+    def keys(self) -> DataFrame:
+        """Surrogate ids of the batch, written once on first use."""
+        if self._keys is None:
+            self._keys = durable(ops.surrogate_keys(self.batch.films, self.stored_films), "keys")
+        return self._keys
 
     def films(self) -> DataFrame:
         return ops.upsert_films(self.stored_films, self.cast, self.keys, self.run_ts)
@@ -95,8 +102,12 @@ def _store_tables(spark: SparkSession, root: str):
     return t.stored_films(), t.stored_genres(), t.stored_film_genres()
 
 
-def _merge(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> StoreMerge:
-    return StoreMerge(FilmBatch.from_folder(spark, root).materialize(), open_store(spark, root), run_ts)
+def _merge(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS, films: bool = True,
+           links: bool = True) -> StoreMerge:
+    batch = FilmBatch.from_folder(spark, root)
+    if films or links:
+        batch.materialize(links=links)
+    return StoreMerge(batch, open_store(spark, root), run_ts)
 
 
 def storage_cast(spark: SparkSession, root: str) -> DataFrame:
@@ -112,12 +123,12 @@ def surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_films(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """The films table after upserting the cleaned batch, written as a new snapshot."""
-    return _merge(spark, root, run_ts).write(genres=False, links=False)["films"]
+    return _merge(spark, root, run_ts, links=False).write(genres=False, links=False)["films"]
 
 
 def upsert_genres(spark: SparkSession, root: str) -> DataFrame:
     """The genres table after merging the served lookup, written as a new snapshot."""
-    return _merge(spark, root).write(films=False, links=False)["genres"]
+    return _merge(spark, root, films=False, links=False).write(films=False, links=False)["genres"]
 
 
 def insert_links(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
@@ -182,7 +193,7 @@ def missing_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> DataFrame:
     """Batch against the store after the films upsert."""
-    merge = _merge(spark, root, run_ts)
+    merge = _merge(spark, root, run_ts, links=False)
     return ops.reconcile_load(merge.batch.films, merge.films())
 
 
