@@ -65,3 +65,25 @@ def test_approx_summary_close_to_exact(spark, sf001):
         assert (a.avg_vote_average, a.avg_roi, a.total_profit, a.avg_budget) == (
             e.avg_vote_average, e.avg_roi, e.total_profit, e.avg_budget)
         assert abs(a.film_count - e.film_count) <= max(1, 0.02 * e.film_count)
+
+
+def test_full_job_twice_changes_only_updated_at(spark, tiny):
+    from marquee.plans.store import open_store
+
+    t = TableFolder(spark, tiny)
+    store = open_store(spark, tiny)
+    t1, t2 = dt.datetime(2026, 5, 1), dt.datetime(2026, 5, 2)
+    batch.BatchJob(spark, t.raw_films(), t.genre_lookup(), store, t1).run()
+    first = {r.tmdb_id: r.asDict() for r in store.read("films").collect()}
+    links1 = sorted(tuple(r) for r in store.read("film_genres").collect())
+    batch.BatchJob(spark, t.raw_films(), t.genre_lookup(), store, t2).run()
+    second = {r.tmdb_id: r.asDict() for r in store.read("films").collect()}
+    links2 = sorted(tuple(r) for r in store.read("film_genres").collect())
+    assert first.keys() == second.keys() and links1 == links2
+    changed = 0
+    for k in first:
+        a, b = dict(first[k]), dict(second[k])
+        ua, ub = a.pop("updated_at"), b.pop("updated_at")
+        assert a == b
+        changed += ua != ub
+    assert changed == films.clean_films(spark, tiny).count()
