@@ -87,3 +87,27 @@ def test_full_job_twice_changes_only_updated_at(spark, tiny):
         assert a == b
         changed += ua != ub
     assert changed == films.clean_films(spark, tiny).count()
+
+
+def test_store_failure_only_warns_and_exports_anyway(spark, tiny):
+    import os
+    import tempfile
+
+    from marquee.schemas import STORED_FILM_GENRES, STORED_FILMS, STORED_GENRES
+    from marquee.sources.store import SnapshotStore
+
+    t = TableFolder(spark, tiny)
+    # A store whose films table already breaks its key (the same row twice) cannot take a merge.
+    broken = t.stored_films().limit(1)
+    base = {
+        "films": broken.unionByName(broken).select(*[f.name for f in STORED_FILMS.fields]),
+        "genres": spark.createDataFrame([], STORED_GENRES),
+        "film_genres": spark.createDataFrame([], STORED_FILM_GENRES),
+    }
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/store", base)
+    job = batch.BatchJob(spark, t.raw_films(), t.genre_lookup(), store, T0)
+    out = job.run()
+    stages = out["stages"].collect()[0]
+    assert stages.loaded is None and stages.status == "PASS"
+    assert stages.exported == stages.cleaned == films.clean_films(spark, tiny).count()
+    assert os.path.isdir(f"{job.out}/exports/genre_decade_summary")
