@@ -111,3 +111,29 @@ def test_store_failure_only_warns_and_exports_anyway(spark, tiny):
     assert stages.loaded is None and stages.status == "PASS"
     assert stages.exported == stages.cleaned == films.clean_films(spark, tiny).count()
     assert os.path.isdir(f"{job.out}/exports/genre_decade_summary")
+
+
+def test_failed_gate_writes_nothing(spark):
+    import os
+    import tempfile
+
+    import pytest
+
+    from marquee.operators.quality import QualityFailure
+    from marquee.schemas import STORED_FILM_GENRES, STORED_FILMS, STORED_GENRES
+    from marquee.sources.store import SnapshotStore
+    from tests.fixtures import edge_rows, frames, raw_row
+
+    raw, genres = frames(spark, edge_rows() + [raw_row(19, 50, genres=[999])])
+    base = {
+        "films": spark.createDataFrame([], STORED_FILMS),
+        "genres": spark.createDataFrame([], STORED_GENRES),
+        "film_genres": spark.createDataFrame([], STORED_FILM_GENRES),
+    }
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    store = SnapshotStore(spark, root + "/store", base)
+    job = batch.BatchJob(spark, raw, genres, store, T0, out_dir=root + "/out")
+    with pytest.raises(QualityFailure):
+        job.run()
+    assert not os.path.exists(root + "/store/_manifest")
+    assert not os.path.exists(root + "/out/exports")
