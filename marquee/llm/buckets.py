@@ -25,21 +25,20 @@ def components_in_buckets(
     keys: DataFrame,
     payload: DataFrame,
     close: Callable[[str, str], Column],
-    verify: Callable[[DataFrame, DataFrame], DataFrame],
+    verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Components of the items that are linked through shared buckets.
 
     ``keys`` has the long columns ``key`` and ``node``, a row for each bucket of an item;
     ``payload`` has one row for each node with what ``close(left, right)`` compares, a cheap
-    necessary condition over two struct columns of those names. ``verify(pairs, nodes)``
-    returns those of ``pairs`` (``a``, ``b``) that are links; ``nodes`` holds the nodes of
-    all pairs of both passes. Returns ``node`` and ``component`` for the linked nodes.
+    necessary condition over two struct columns of those names. ``verify(pairs)`` returns
+    those of the distinct ``pairs`` (``a``, ``b``) that are links. Returns ``node`` and
+    ``component`` for the linked nodes.
     """
     shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("pivot != other")
     fields = [c for c in payload.columns if c != "node"]
     packed = payload.select("node", F.struct(*fields).alias("data"))
     members = durable(keys.join(shared.select("key", "pivot"), "key"), "buckets")
-    nodes = durable(members.select("node").distinct(), "nodes")
 
     spokes = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     spokes = (
@@ -48,7 +47,7 @@ def components_in_buckets(
         .where(close("left", "right"))
         .select("a", "b")
     )
-    links = durable(verify(spokes, nodes), "links")
+    links = durable(verify(durable(spokes, "pairs")), "links")
     found = connected_components(links)
 
     labelled = members.select("key", "node").join(found, "node", "left")
@@ -72,7 +71,8 @@ def components_in_buckets(
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-    more = durable(verify(across, nodes), "links")
+    across = durable(across, "pairs")
+    more = durable(verify(across), "links") if not across.isEmpty() else across
     if more.isEmpty():
         return found
     return connected_components(links.select("a", "b").union(more.select("a", "b")))

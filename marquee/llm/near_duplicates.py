@@ -164,17 +164,16 @@ def near_duplicate_groups(
     firsts = filled.join(classes.select(*same, F.col("node").alias("doc")), [*same, "doc"]).dropDuplicates(["doc"])
     firsts = durable(firsts.select(F.col("doc").alias("node"), "n_shingles", "packed", "keys"), "classes")
     keys = firsts.select(F.explode("keys").alias("key"), "node")
-    sets: list[DataFrame] = []
 
-    def verify(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-        if not sets:
-            texts = rows.withColumnRenamed("doc", "node").join(nodes, "node", "left_semi")
-            sets.append(durable(texts.mapInPandas(_hashes(shingle_words), "node long, shingles array<long>"), "sets"))
+    def verify(pairs: DataFrame) -> DataFrame:
+        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        texts = rows.withColumnRenamed("doc", "node").join(nodes, "node", "left_semi")
+        sets = durable(texts.mapInPandas(_hashes(shingle_words), "node long, shingles array<long>"), "sets")
         shared = F.size(F.array_intersect("left", "right")).cast("long")
         union = F.size("left") + F.size("right") - shared
         return (
-            pairs.join(sets[0].select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets[0].select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
             .where(shared * 100 >= union * percent)
             .select("a", "b")
         )
