@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class JobFailure(RuntimeError):
     """Raised when a job must stop before publishing anything."""
 
@@ -44,11 +47,18 @@ def durable(df: DataFrame, label: str = "stage") -> DataFrame:
 
     Used where a plan feeds several actions or where recomputing it would repeat costly
     work. The plan runs once; the read-back has no lineage to recompute, so a lost
-    executor costs only a re-read.
+    executor costs only a re-read. The shuffle files of the write are removed when it ends:
+    nothing reads them again, and jobs of many steps would otherwise fill the disks.
     """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fail_if_any(violations: DataFrame, message: str, sample: int = 5) -> None:
