@@ -3,8 +3,8 @@
 A bucket may hold a third of all rows when many items are near copies of each other. Two
 passes find its links:
 
-1. every member is compared with one pivot of its bucket, which joins a group of near
-   copies into one component with as many comparisons as members;
+1. every item is compared with the one pivot that it shares most buckets with, which joins a
+   group of near copies into few components with as many comparisons as items;
 2. members outside the largest component of their bucket are compared with all members of
    other components. Every remaining pair of different components is among these, so the
    components come out as if all pairs had been compared.
@@ -40,7 +40,8 @@ def components_in_buckets(
     packed = payload.select("node", F.struct(*fields).alias("data"))
     members = durable(keys.join(shared.select("key", "pivot"), "key"), "buckets")
 
-    spokes = members.where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+    spokes = members.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("n"))
+    spokes = spokes.groupBy("node").agg(F.max(F.struct("n", "pivot"))["pivot"].alias("a")).withColumnRenamed("node", "b")
     spokes = (
         spokes.join(packed.select(F.col("node").alias("a"), F.col("data").alias("left")), "a")
         .join(packed.select(F.col("node").alias("b"), F.col("data").alias("right")), "b")

@@ -3,8 +3,8 @@
 Lines are compared in a normal form: lower case, punctuation and spacing unified. Equal
 lines are collapsed first. Each distinct line gets a 63-bit SimHash of its words. The hash
 is split into five blocks; two hashes that differ in three bits at most agree in two whole
-blocks, so lines are joined on every pair of blocks, and the pairs are confirmed by edit
-distance. One occurrence of each connected group of lines stays, the first by document id
+blocks, so lines of similar length are joined on every pair of blocks, and the pairs are
+confirmed by edit distance. One occurrence of each connected group of lines stays, the first by document id
 and position.
 """
 
@@ -56,11 +56,17 @@ def _majority(words: str) -> Column:
     return out
 
 
-def _keys(sim: Column) -> Column:
-    """One key for each pair of blocks."""
+def _keys(sim: Column, length: Column) -> Column:
+    """One key for each pair of blocks and length class.
+
+    Similar lines have similar lengths: a line also joins the class that the shortest line
+    similar to it belongs to, so every such pair has a class in common.
+    """
     parts = [F.shiftrightunsigned(sim, first).bitwiseAND(F.lit((1 << width) - 1)) for first, width in _BLOCKS]
-    pairs = combinations(range(len(_BLOCKS)), len(_BLOCKS) - DISTANCE)
-    return F.array(*[F.xxhash64(F.lit(n), parts[i], parts[j]) for n, (i, j) in enumerate(pairs)])
+    pairs = list(combinations(range(len(_BLOCKS)), len(_BLOCKS) - DISTANCE))
+    classes = [F.floor(F.log(length * share) / F.log(F.lit(1.5))) for share in (1.0, 1 - EDITS)]
+    keys = [F.array(*[F.xxhash64(F.lit(n), parts[i], parts[j], c) for n, (i, j) in enumerate(pairs)]) for c in classes]
+    return F.when(classes[0] == classes[1], keys[0]).otherwise(F.concat(*keys))
 
 
 def _close(left: str, right: str) -> Column:
@@ -102,7 +108,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("a", "b")
         )
 
-    keys = distinct.select(F.explode(_keys(F.col("sim"))).alias("key"), "node")
+    keys = distinct.select(F.explode(_keys(F.col("sim"), F.col("length"))).alias("key"), "node")
     groups = components_in_buckets(keys, distinct.select("node", "sim", "length"), _close, verify)
     labelled = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
