@@ -6,14 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional fraction, optional exponent.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Plain integers, the common case, parse without the exact-decimal step.
-PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+PLAIN_INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}\z"
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-# Wide enough for every bigint and for 18 fractional digits.
-_EXACT = "decimal(38,18)"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,14 +20,23 @@ def _col(c: Column | str) -> Column:
 def integral_numeral(c: Column | str) -> Column:
     """The bigint value of a decimal numeral whose value is integral, else null.
 
-    '12.0' and '1e3' parse; '12.5', '', 'n/a', 'NaN' and null give null. The text is
-    read as an exact decimal first, so large values keep every digit.
+    '12.0' and '1e3' parse; '12.5', '', 'n/a', 'NaN' and null give null. Whether a
+    value is integral follows from its digits and exponent, so no digit is rounded away.
     """
     c = _col(c)
-    exact = c.try_cast(_EXACT)
+    whole = F.regexp_extract(c, r"^[+-]?([0-9]*)", 1)
+    fraction = F.regexp_extract(c, r"\.([0-9]*?)0*(?:[eE]|\z)", 1)
+    exponent = F.coalesce(F.regexp_extract(c, r"[eE]([+-]?[0-9]+)\z", 1).try_cast("double"), F.lit(0.0))
+    # The value is ``digits`` followed by ``zeros`` zeros; a negative count leaves a fraction.
+    digits = F.regexp_replace(F.concat(whole, fraction), r"^0+|0+\z", "")
+    dropped = F.when(fraction == "", F.length(whole) - F.length(F.regexp_replace(whole, r"0+\z", ""))).otherwise(0)
+    zeros = exponent - F.length(fraction) + dropped
+    padding = F.expr("repeat('0', 20)")
+    sign = F.when(c.startswith("-"), "-").otherwise("")
+    text = F.concat(sign, digits, F.substring(padding, F.lit(1), F.least(zeros, F.lit(20)).cast("int")))
+    exact = F.when(digits == "", F.lit(0).cast("bigint")).when(zeros >= 0, text.try_cast("bigint"))
     return F.when(F.regexp_like(c, F.lit(PLAIN_INTEGER_PATTERN)), c.try_cast("bigint")).when(
-        F.regexp_like(c, F.lit(NUMERAL_PATTERN)) & (exact == F.floor(exact)),
-        exact.try_cast("bigint"),
+        F.regexp_like(c, F.lit(NUMERAL_PATTERN)), exact
     )
 
 

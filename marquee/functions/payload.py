@@ -13,4 +13,7 @@ def json_object_has_key(body: Column | str, key: str) -> Column:
     case-sensitive.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.coalesce(F.array_contains(F.json_object_keys(body), F.lit(key)), F.lit(False))
+    # The parsers stop after the first value; text behind it breaks one of these wrappings.
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    strict = alone & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull()
+    return F.coalesce(strict & F.array_contains(F.json_object_keys(body), F.lit(key)), F.lit(False))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.rounding import mean_half_up
 from marquee.operators.links import MAX_BROADCAST_GENRES
-from marquee.session import bounded_broadcast, literal_rows
+from marquee.session import bounded_broadcast, durable, literal_rows
 
 VIEW_COLUMNS = [
     "film_id",
@@ -196,9 +196,9 @@ def ordered_export(view: DataFrame) -> DataFrame:
     """The whole view numbered by release year (nulls last), title, then film id.
 
     A range-partitioned sort puts consecutive rows in consecutive partitions; within a
-    partition ``monotonically_increasing_id`` follows the sorted order, and partition
-    offsets come from per-partition counts (one small row per partition). No single task
-    numbers the whole table, and the output keeps the sorted order for the CSV write.
+    partition ``monotonically_increasing_id`` follows the sorted order. The sorted rows are
+    written once, and both the partition offsets (one small row per partition) and the rows
+    come from that copy, so they agree however the shuffle was split.
     """
     order = [F.col("release_year").asc_nulls_last(), F.col("title").asc(), F.col("film_id").asc()]
     tagged = (
@@ -207,6 +207,7 @@ def ordered_export(view: DataFrame) -> DataFrame:
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    tagged = durable(tagged, "sorted-view")
     per_part = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

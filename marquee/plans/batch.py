@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from marquee.plans.films import FilmBatch
 from marquee.plans.store import DEFAULT_RUN_TS, StoreMerge, open_store
 from marquee.session import JobFailure, durable, fail_if_any, literal_rows, new_run_dir
 from marquee.sources import landing as landing_io
-from marquee.sources.csv import write_csv
+from marquee.sources.csv import write_csv, write_ordered_csv
 from marquee.sources.store import SnapshotStore, new_version
 from marquee.sources.tables import TableFolder
 
@@ -64,7 +66,7 @@ class BatchJob:
             merge = StoreMerge(batch, self.store, self.run_ts)
             try:
                 written = merge.write()
-            except JobFailure as exc:
+            except (JobFailure, PySparkException, Py4JError) as exc:
                 log.warning("store not written: %s", exc)
                 written = None
             if written is not None:
@@ -154,7 +156,7 @@ def run_direct_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Da
     Every landed row is validated first; one invalid row fails the job before any write.
     """
     t = TableFolder(spark, root)
-    raw = t.raw_films()
+    raw = t.read("extracted_films")
     rows = loader.loader_projection(raw)
     fail_if_any(rows.filter(~F.col("valid")).select("src_file", "src_pos", "tmdb_id"),
                 "landed rows break the store's checks")
@@ -173,7 +175,7 @@ def run_direct_load(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS) -> Da
     store.publish({"genres": version, "films": version, "film_genres": version})
     out = new_run_dir(spark, "direct-load")
     reports.table_counts(spark, f, g, ln).write.parquet(f"{out}/reports/table_counts")
-    write_csv(reports.ordered_export(reports.films_view(f, ln, g)), f"{out}/exports/films_view")
+    write_ordered_csv(reports.ordered_export(reports.films_view(f, ln, g)), f"{out}/exports/films_view", "row_no")
     return f
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.rules import DEFAULT_RULES, FilmRules
-from marquee.session import JobFailure, fail_if_any, new_run_dir
+from marquee.session import JobFailure, durable, fail_if_any, new_run_dir
 from marquee.sources import landing as landing_io
 from marquee.sources import recorded
 from marquee.sources.tables import TableFolder
@@ -135,12 +135,17 @@ class Extraction:
             landing: str | None = None) -> DataFrame:
         """Replay one run into the landing and return the kept records it landed.
 
-        Years are validated first; years before the first failing one are landed, and
-        then the failure is raised, so a rerun resumes after them.
+        Years are validated first; years before the first failing one are landed, each on
+        its own, and then the failure is raised. A rerun with the same ``landing`` folder
+        resumes after them: every year that has a file there counts as landed.
         """
         run_id = self.latest_run() if run_id is None else run_id
         landed = self.tables.raw_films() if landed is None else landed
-        landing = landing or new_run_dir(self.spark, "landing")
+        landed = landed.select("extract_year")
+        if landing is None:
+            landing = new_run_dir(self.spark, "landing")
+        else:
+            landed = landed.union(landing_io.landed_years(self.spark, landing))
         years = self.run_years(run_id, landed, force).cache()
         plan = recorded.listing_pages_read(self.listing, self.rules).join(years, ["run_id", "extract_year"], "left_semi")
         unresolved = recorded.unresolved(self.merged).join(years, ["run_id", "extract_year"], "left_semi")
@@ -149,9 +154,11 @@ class Extraction:
         )
         first_bad = failing.agg(F.min("extract_year").alias("y")).collect()[0].y
         good_years = years if first_bad is None else years.filter(F.col("extract_year") < first_bad)
-        rows = extract_rows(self.merged.join(good_years, ["run_id", "extract_year"], "left_semi"))
+        rows = durable(extract_rows(self.merged.join(good_years, ["run_id", "extract_year"], "left_semi")), "extracted")
         landing_io.write_genres(self.tables.genre_lookup(), landing)
-        landing_io.write_years(rows, good_years, landing)
+        for year in sorted(r.extract_year for r in good_years.select("extract_year").collect()):
+            this = F.col("extract_year") == year
+            landing_io.write_years(rows.where(this), good_years.where(this), landing)
         self.yields().join(good_years, ["run_id", "extract_year"], "left_semi").write.mode(
             "append"
         ).parquet(f"{landing}/_reports/extract_yield")
@@ -199,16 +206,19 @@ def resume_extract(spark: SparkSession, root: str, force: bool = False) -> DataF
     return years_to_fetch(spark, landed, force).orderBy("extract_year")
 
 
-def run_extract(spark: SparkSession, root: str, run_id: int | None = None, force: bool = False) -> DataFrame:
-    """Replay the latest (or given) run into a fresh landing for the years still missing."""
-    ex = Extraction(spark, root)
-    return ex.run(run_id, force)
+def run_extract(spark: SparkSession, root: str, run_id: int | None = None, force: bool = False,
+                landing: str | None = None) -> DataFrame:
+    """Replay the latest (or given) run for the years still missing.
+
+    The years go to ``landing``, or to a fresh folder; give the same folder to resume.
+    """
+    return Extraction(spark, root).run(run_id, force, landing=landing)
 
 
 def landing_write(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
     """Land one run's kept records per fetched year and read the landing back."""
     ex = Extraction(spark, root)
-    ex.run(run_id)
+    ex.run(run_id, force=True)
     films = landing_io.read_films(spark, ex.landing)
     counts = films.groupBy("extract_year").agg(F.count("*").alias("records"))
     years = landing_io.landed_years(spark, ex.landing)

@@ -153,7 +153,7 @@ SELECT run_id, extract_year,
 FROM kept
 """
 
-LANDING_WRITE_SQL = _RUN_ROWS + """
+LANDING_WRITE_SQL = _RUN_ROWS.replace("AND extract_year NOT IN (SELECT extract_year FROM raw_films)", "") + """
 SELECT f.extract_year, CAST(count(k.id) AS BIGINT) AS records
 FROM fetched f LEFT JOIN kept k USING (run_id, extract_year)
 GROUP BY f.extract_year

@@ -15,7 +15,7 @@ from marquee.operators import reports
 from marquee.operators import store as ops
 from marquee.plans.films import FilmBatch
 from marquee.session import durable, fail_if_any, literal_rows, new_run_dir
-from marquee.sources.csv import write_csv
+from marquee.sources.csv import write_ordered_csv
 from marquee.sources.store import SnapshotStore, new_version
 from marquee.sources.tables import TableFolder
 
@@ -263,13 +263,13 @@ def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     """The films table's columns and types in declared order."""
-    return reports.describe_columns(spark, TableFolder(spark, root).stored_films())
+    return reports.describe_columns(spark, spark.read.parquet(TableFolder(spark, root).path("stored_films")))
 
 
 def ordered_export(spark: SparkSession, root: str) -> DataFrame:
     """The whole view in release-year and title order, also written as CSV."""
     films, genres, links = _store_tables(spark, root)
     numbered = durable(reports.ordered_export(reports.films_view(films, links, genres)))
-    write_csv(numbered, new_run_dir(spark, "ordered-export"))
+    write_ordered_csv(numbered, new_run_dir(spark, "ordered-export"), "row_no")
     return numbered
 

@@ -145,6 +145,7 @@ STORED_FILM_GENRES = T.StructType(
 
 TABLES = {
     "raw_films": RAW_FILMS,
+    "extracted_films": RAW_FILMS,
     "listing_pages": LISTING_PAGES,
     "detail_responses": DETAIL_RESPONSES,
     "genre_lookup": GENRE_LOOKUP,

@@ -11,6 +11,7 @@ year), which is what makes one file per year, and one task per year, safe.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,8 +128,12 @@ def read_genres(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def landed_years(spark: SparkSession, landing: str) -> DataFrame:
-    """Years with a landed file, empty arrays included."""
-    raw = spark.read.schema(
-        T.StructType([T.StructField("value", T.StringType()), T.StructField("extract_year", T.IntegerType())])
-    ).text(f"{landing}/films", wholetext=True)
+    """Years with a landed file, empty arrays included; none if nothing has landed yet."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("extract_year", T.IntegerType())])
+    try:
+        raw = spark.read.schema(schema).text(f"{landing}/films", wholetext=True)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.range(0).select(F.col("id").cast("int").alias("extract_year"))
     return raw.select("extract_year").distinct()
