@@ -8,6 +8,10 @@ passes find its links:
 2. members outside the largest component of their bucket are compared with all members of
    other components. Every remaining pair of different components is among these, so the
    components come out as if all pairs had been compared.
+
+Many items that are all just short of similar share buckets without being linked. Where such a
+crowd fills a bucket, the second pass can hand it to a comparison in blocks, which makes rows
+for links only, not for candidate pairs.
 """
 
 from __future__ import annotations
@@ -20,25 +24,32 @@ from pyspark.sql import functions as F
 from marquee.llm.components import connected_components
 from marquee.session import durable
 
+#: Buckets with more members than this outside their largest component are compared in blocks.
+CROWD = 20
+
 
 def components_in_buckets(
     keys: DataFrame,
     payload: DataFrame,
     close: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
+    link_crowds: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Components of the items that are linked through shared buckets.
 
     ``keys`` has the long columns ``key`` and ``node``, a row for each bucket of an item;
     ``payload`` has one row for each node with what ``close(left, right)`` compares, a cheap
     necessary condition over two struct columns of those names. ``verify(pairs)`` returns
-    those of the distinct ``pairs`` (``a``, ``b``) that are links. Returns ``node`` and
-    ``component`` for the linked nodes.
+    those of the distinct ``pairs`` (``a``, ``b``) that are links. ``link_crowds(members)`` takes
+    the members of crowded buckets (``node``, ``component``, ``crowd``) and returns links that join
+    every two components of a crowd between which there is one; without it, crowded buckets are
+    treated like the others. Returns ``node`` and ``component`` for the linked nodes.
     """
     shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("pivot != other")
     fields = [c for c in payload.columns if c != "node"]
     packed = payload.select("node", F.struct(*fields).alias("data"))
-    members = durable(keys.join(shared.select("key", "pivot"), "key"), "buckets")
+    shared = durable(shared.select("key", "pivot"), "shared-keys")
+    members = durable(keys.join(shared, "key"), "buckets")
 
     spokes = members.where("node != pivot").groupBy("node", "pivot").agg(F.count("*").alias("n"))
     spokes = spokes.groupBy("node").agg(F.max(F.struct("n", "pivot"))["pivot"].alias("a")).withColumnRenamed("node", "b")
@@ -54,10 +65,16 @@ def components_in_buckets(
     labelled = members.select("key", "node").join(found, "node", "left")
     labelled = durable(labelled.withColumn("component", F.coalesce("component", "node")), "buckets")
     mixed = labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = mixed.groupBy("key").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
-    open_members = durable(
-        labelled.join(mixed.where("parts > 1").select("key", "main"), "key").join(packed, "node"), "buckets"
+    mixed = mixed.groupBy("key").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), (F.sum("n") - F.max("n")).alias("outside")
     )
+    mixed = durable(mixed.where("outside > 0"), "open-buckets")
+    more = []
+    if link_crowds:
+        crowded = labelled.join(mixed.where(F.col("outside") > CROWD).select("key"), "key")
+        more.append(durable(link_crowds(_crowds(durable(crowded, "crowded-buckets"))), "links"))
+        mixed = mixed.where(F.col("outside") <= CROWD)
+    open_members = durable(labelled.join(mixed.select("key", "main"), "key").join(packed, "node"), "buckets")
     left = open_members.where("component != main").select(
         "key", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("data").alias("left")
     )
@@ -73,7 +90,22 @@ def components_in_buckets(
         .distinct()
     )
     across = durable(across, "pairs")
-    more = durable(verify(across), "links") if not across.isEmpty() else across
-    if more.isEmpty():
+    if not across.isEmpty():
+        more.append(durable(verify(across), "links"))
+    more = [m for m in more if not m.isEmpty()]
+    if not more:
         return found
-    return connected_components(links.select("a", "b").union(more.select("a", "b")))
+    for m in more:
+        links = links.select("a", "b").union(m.select("a", "b"))
+    return connected_components(links)
+
+
+def _crowds(members: DataFrame) -> DataFrame:
+    """``node``, ``component`` and ``crowd`` of the members of crowded buckets.
+
+    Crowds are buckets joined by common members, so that a pair which shares many buckets is
+    compared once.
+    """
+    hubs = members.groupBy("key").agg(F.min("node").alias("a"))
+    joined = connected_components(members.join(hubs, "key").select("a", F.col("node").alias("b")))
+    return members.select("node", "component").distinct().join(joined.withColumnRenamed("component", "crowd"), "node")

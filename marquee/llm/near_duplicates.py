@@ -10,7 +10,9 @@ at no more than ``2 * CHUNKS - 1`` positions have a chunk with one difference at
 chunk is indexed once for each position that may differ, without that position, so every
 such pair shares a key. At a similarity of 0.8 a pair shares none in 2 of 100,000 cases.
 
-Pairs that share a key are confirmed on their full sets of 64-bit shingle hashes.
+Pairs that share a key are confirmed on their full sets of 64-bit shingle hashes. Crowds of
+documents that share keys are compared in blocks of bounded size, each pair of blocks in a
+task of its own.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BITS = 16
 #: Signatures are also packed as four bits a position; at a similarity of 0.8 they differ at
 #: 11 positions on average, and at more than this in 1 of 100,000 pairs.
 PACKED_DISTANCE = 26
+#: Shingles in a block of a crowd.
+BLOCK = 100_000
 _NIBBLES = 0x0111111111111111
 
 _SIGNED = "doc long, n_shingles long, set_a long, set_b long, packed array<long>, keys array<long>"
@@ -126,6 +130,58 @@ def _hashes(size: int):
     return hashes
 
 
+def _link_blocks(percent: int):
+    """Links between the documents of two blocks, one for each document and other component."""
+
+    def link(frame: pd.DataFrame) -> pd.DataFrame:
+        left, right = frame[frame["left"]], frame[frame["right"]]
+        out: list[tuple[int, int]] = []
+        if len(left) and len(right):
+            nodes, components = right["node"].to_numpy(), right["component"].to_numpy()
+            sizes = right["shingles"].str.len().to_numpy()
+            values = np.concatenate(right["shingles"].tolist())
+            order = np.argsort(values)
+            values, owners = values[order], np.repeat(np.arange(len(right)), sizes)[order]
+            for node, component, own in zip(left["node"], left["component"], left["shingles"]):
+                begin = np.searchsorted(values, own)
+                n = np.searchsorted(values, own, "right") - begin
+                at = np.arange(n.sum()) + np.repeat(begin - np.cumsum(n) + n, n)
+                common = np.bincount(owners[at], minlength=len(right))
+                near = (common * 100 >= (len(own) + sizes - common) * percent) & (components != component)
+                _, first = np.unique(components[near], return_index=True)
+                out += [(node, other) for other in nodes[near][first]]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return link
+
+
+def _block_pairs(members: DataFrame) -> DataFrame:
+    """Deal the members of crowds into blocks, with a row for each pair of blocks they are part of.
+
+    ``members`` has ``node``, ``component``, ``crowd`` and ``n_shingles``. The largest component of a
+    crowd has blocks of its own, which are compared with those of the rest only.
+    """
+    parts = members.groupBy("crowd", "component").agg(F.count("*").alias("n"))
+    main = parts.groupBy("crowd").agg(F.max(F.struct("n", "component"))["component"].alias("main"))
+    rows = members.join(main, "crowd").withColumn("in_main", F.col("component") == F.col("main"))
+
+    def blocks(side: Column) -> Column:
+        return (F.sum(F.when(side, F.col("n_shingles")).otherwise(0)) / BLOCK).cast("int") + 1
+
+    sizes = rows.groupBy("crowd").agg(blocks(F.col("in_main")).alias("mains"), blocks(~F.col("in_main")).alias("rests"))
+    own = F.when(F.col("in_main"), F.col("mains")).otherwise(F.col("rests"))
+    rows = rows.join(sizes, "crowd").withColumn("block", F.pmod(F.xxhash64("node"), own).cast("int"))
+    # Blocks of the largest component are numbered -1, -2 and so on.
+    sides = F.expr("""CASE WHEN in_main
+        THEN transform(sequence(0, rests - 1), i -> struct(i AS i, -1 - block AS j, false AS left, true AS right))
+        ELSE concat(
+            transform(sequence(0, rests - 1), o -> struct(
+                least(o, block) AS i, greatest(o, block) AS j, block <= o AS left, block >= o AS right)),
+            transform(sequence(1, mains), m -> struct(block AS i, -m AS j, true AS left, false AS right)))
+        END""")
+    return rows.select("crowd", "node", "component", F.inline(sides))
+
+
 def _close(percent: int):
     """Sizes and packed signatures that a pair of the wanted similarity can have."""
 
@@ -165,10 +221,17 @@ def near_duplicate_groups(
     firsts = durable(firsts.select(F.col("doc").alias("node"), "n_shingles", "packed", "keys"), "classes")
     keys = firsts.select(F.explode("keys").alias("key"), "node")
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    def sets_of(nodes: DataFrame) -> DataFrame:
         texts = rows.withColumnRenamed("doc", "node").join(nodes, "node", "left_semi")
-        sets = durable(texts.mapInPandas(_hashes(shingle_words), "node long, shingles array<long>"), "sets")
+        return durable(texts.mapInPandas(_hashes(shingle_words), "node long, shingles array<long>"), "sets")
+
+    def link_crowds(members: DataFrame) -> DataFrame:
+        members = durable(members.join(firsts.select("node", "n_shingles"), "node"), "crowds")
+        dealt = _block_pairs(members).join(sets_of(members.select("node")), "node")
+        return dealt.groupBy("crowd", "i", "j").applyInPandas(_link_blocks(percent), "a long, b long")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        sets = sets_of(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         shared = F.size(F.array_intersect("left", "right")).cast("long")
         union = F.size("left") + F.size("right") - shared
         return (
@@ -178,7 +241,7 @@ def near_duplicate_groups(
             .select("a", "b")
         )
 
-    found = components_in_buckets(keys, firsts.select("node", "n_shingles", "packed"), _close(percent), verify)
+    found = components_in_buckets(keys, firsts.select("node", "n_shingles", "packed"), _close(percent), verify, link_crowds)
     labels = classes.join(found, "node", "left").select(*same, F.coalesce("component", "node").alias("label"))
     own = F.col("doc").alias(id_col)
     component = F.when(F.col("doc").isNotNull(), F.coalesce("label", "doc")).alias("component_id")

@@ -44,6 +44,24 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r["n_shingles"] == len(sets[r["doc_id"]]) and r["kept"] == (r["doc_id"] == expected[r["doc_id"]]) for r in rows)
 
 
+def test_crowds_just_short_of_similar_equal_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 3_000)
+    rng = random.Random(8)
+    texts = []
+    for i in range(160):
+        words = [f"w{n}" for n in range(100)]
+        for at in rng.sample(range(100), rng.choice((3, 4, 5))):
+            words[at] = f"own{i}"
+        texts.append(words)
+    sets = [set(zip(w, w[1:])) for w in texts]
+    linked = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 80 * len(a | b)]
+    expected = smallest_reachable(range(len(texts)), linked)
+    assert 20 < len(set(expected.values())) < 160
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    rows = near_duplicates.near_duplicate_groups(docs, shingle_words=2).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == expected
+
+
 def test_embedding_links_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(30, 16))
