@@ -33,8 +33,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the text decoded from them, for every document."""
-    encoded = pieces.encode(read(spark, folder, "documents").select("doc_id", "text"), piece_model())
-    return pieces.decode(encoded.drop("text"), piece_model()).select(
+    docs = read(spark, folder, "documents")
+    encoded = pieces.encode(docs.select("doc_id", "text"), piece_model(), round_trip=True)
+    return encoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
@@ -23,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose encoding a task keeps; past this the table starts anew.
-KEPT_WORDS = 500_000
+#: Words whose encoding a Python worker keeps; past this the table starts anew.
+KEPT_WORDS = 100_000
 _NEVER = float("-inf")
 
 
@@ -170,6 +171,12 @@ class WordTable(dict):
         return ids
 
 
+@lru_cache(maxsize=1)
+def word_table(model_path: str) -> WordTable:
+    """The table of a model, kept by a Python worker from one task to the next."""
+    return WordTable(PieceModel(model_path))
+
+
 _WORDS = re.compile(r" +[^ \n]*|\n+|[^ \n]+")
 
 
@@ -183,25 +190,30 @@ def encode_text(table: WordTable, text: str | None) -> list[int]:
     return out
 
 
-def encode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model_path: str, text_col: str = "text", round_trip: bool = False) -> DataFrame:
     """``docs`` with the column ``ids``: the token ids of each whole text.
 
     The model file must be readable under ``model_path`` on every executor. No begin or end
     ids are added. Null and empty texts get an empty array; an existing column ``ids`` is
-    replaced; repeated rows get equal ids.
+    replaced; repeated rows get equal ids. With ``round_trip`` the column ``decoded`` holds
+    the text that the ids give back, as ``decode`` returns it, without a second pass.
     """
+    added = ("ids", "decoded") if round_trip else ("ids",)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table = WordTable(PieceModel(model_path))
+        table = word_table(model_path)
         for frame in frames:
-            texts = frame.pop("_text")
             for i in range(0, len(frame), 500):
                 part = frame.iloc[i : i + 500].copy()
-                part["ids"] = [encode_text(table, t if isinstance(t, str) else None) for t in texts.iloc[i : i + 500]]
+                part["ids"] = [encode_text(table, t if isinstance(t, str) else None) for t in part[text_col]]
+                if round_trip:
+                    part["decoded"] = [table.model.decode(ids) for ids in part["ids"]]
                 yield part
 
-    rows = docs.select(*[c for c in docs.columns if c.lower() not in ("ids", "_text")], F.col(text_col).alias("_text"))
-    schema = rows.drop("_text").withColumn("ids", F.array().cast("array<int>")).schema
+    kept = [text_col if c.lower() == text_col.lower() else c for c in docs.columns if c.lower() not in added]
+    rows = docs.select(*[F.col(c).alias(c) for c in kept])
+    schema = rows.withColumn("ids", F.array().cast("array<int>"))
+    schema = schema.withColumn("decoded", F.lit("")).schema if round_trip else schema.schema
     return rows.mapInPandas(run, schema)
 
 
@@ -212,7 +224,7 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFra
     """
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = PieceModel(model_path)
+        model = word_table(model_path).model
         for frame in frames:
             ids = frame.pop("_ids")
             frame["decoded"] = [model.decode([] if i is None else i.tolist()) for i in ids]

@@ -35,6 +35,8 @@ def test_pieces_equal_the_library(spark, odd, model_path, tiny):
     for r in rows:
         ids = library.encode(r["text"] or "")
         assert r["ids"] == ids and r["decoded"] == library.decode(ids)
+    at_once = pieces.encode(docs, model_path, round_trip=True).select("ids", "decoded")
+    assert at_once.exceptAll(pieces.decode(pieces.encode(docs, model_path), model_path).select("ids", "decoded")).isEmpty()
 
 
 def test_contamination_equals_brute_force(spark):
