@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-#: Words whose encoding a Python worker keeps; past this the table starts anew.
-KEPT_WORDS = 100_000
+#: Words in each of the two generations whose encoding a Python worker keeps.
+KEPT_WORDS = 300_000
 _NEVER = float("-inf")
 
 
@@ -159,15 +159,21 @@ def _utf8(data: bytes) -> str:
 
 
 class WordTable(dict):
-    """The ids of the words seen so far."""
+    """The ids of words seen lately. A full table becomes the older generation, from which
+    words that occur again return, so frequent words stay and rare ones go."""
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.older: dict[str, list[int]] = {}
 
     def __missing__(self, word: str) -> list[int]:
         if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
             self.clear()
-        ids = self[word] = self.model.ids(word.replace(" ", SPACE))
+        ids = self.older.get(word)
+        if ids is None:
+            ids = self.model.ids(word.replace(" ", SPACE))
+        self[word] = ids
         return ids
 
 
