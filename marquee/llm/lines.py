@@ -1,17 +1,15 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
 Lines are compared in a normal form: lower case, punctuation and spacing unified. Equal
-lines are collapsed first. Each distinct line gets a 63-bit SimHash of its words. The hash
-is split into five blocks; two hashes that differ in three bits at most agree in two whole
-blocks, so lines of similar length are joined on every pair of blocks, and the pairs are
-confirmed by edit distance. One occurrence of each connected group of lines stays, the first by document id
-and position.
+lines are collapsed first. To find similar ones, each distinct line gets a
+few marks: of its features (overlapping runs of characters, or the words of a long line)
+those that come first in an order that all lines share, features common in the corpus last.
+Lines of similar length that have two marks in common are compared by edit distance. One
+occurrence of each connected group of lines stays, the first by document id and position.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,77 +18,102 @@ from marquee.session import durable
 
 #: Lines of fewer words (headings, list items, fragments) recur in unrelated texts and stay.
 MIN_WORDS = 5
-#: Bits in which the SimHashes of two similar lines may differ.
-DISTANCE = 3
 #: Edits between two similar lines, as a share of the longer one.
 EDITS = 0.1
-
-#: Longs that count the bits of word hashes, each three bits in fields of 21 bits. Counts are
-#: exact for lines of up to a million words; longer ones still match exact copies.
-_COUNTERS = 21
-_ONES = 1 | 1 << 21 | 1 << 42
-#: First bit and width of the five blocks.
-_BLOCKS = ((0, 13), (13, 13), (26, 13), (39, 13), (52, 11))
+#: Marks of a line. Two similar lines must have two of them in common to be compared.
+MARKS = 8
+#: Characters up to which a line's features are runs of three, and of five; longer lines have words.
+SHORT, MIDDLE = 60, 400
+#: Features that become marks only where a line has too few others. The list orders features
+#: and excludes none, so it is taken from about one document in SAMPLE.
+COMMON = 300
+SAMPLE = 50
 
 
 def normal_form(line: Column) -> Column:
-    """Letters and digits in lower case with single spaces between words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    """Letters and digits in lower case with single spaces between words.
+
+    A line without any keeps its other characters.
+    """
+    plain = F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " "))
+    return F.when(line.rlike(r"[\p{L}\p{N}]"), plain).otherwise(F.trim(F.regexp_replace(line, r"\s+", " ")))
 
 
-def _bit_counts(word_hash: str) -> list[Column]:
-    """Aggregates that count in how many hashes each of 63 bits is set."""
-    return [
-        F.sum(F.shiftrightunsigned(word_hash, i).bitwiseAND(F.lit(_ONES))).alias(f"bits{i}") for i in range(_COUNTERS)
-    ]
+def _normal_lines(text_col: str) -> Column:
+    """The lines of a text in normal form, as an array that is to be exploded before any other use."""
+    return F.transform(F.split(text_col, "\n"), normal_form)
 
 
-def _majority(words: str) -> Column:
-    """The SimHash of a line: the bits that more than half of its word hashes have set."""
-    # Adding this to every field sets its highest bit where the count exceeds half.
-    carry = F.lit(_ONES) * (F.lit((1 << 20) - 1) - F.shiftright(words, 1))
-    out = F.lit(0).cast("long")
-    for i in range(_COUNTERS):
-        most = F.shiftrightunsigned(F.col(f"bits{i}") + carry, 20).bitwiseAND(F.lit(_ONES))
-        out = out.bitwiseOR(F.shiftleft(most, i))
-    return out
+def _features(line: Column) -> Column:
+    """Arrays of feature hashes, one for each range of lengths that the line belongs to.
 
+    The ranges overlap by the difference in length that similar lines may have, so each such pair
+    has a range in common. Scripts of three bytes a character are mostly written without
+    spaces and have runs of characters at any length.
+    """
+    length = F.length(line)
+
+    def runs(size: int) -> Column:
+        return F.regexp_extract_all(line, F.lit(f"(?=(.{{{size}}}))"), F.lit(1))
+
+    nothing = F.array().cast("array<array<string>>")
+    ranges = F.concat(
+        F.when(length <= SHORT, F.array(runs(3))).otherwise(nothing),
+        F.when((length >= SHORT * (1 - EDITS)) & (length <= MIDDLE), F.array(runs(5))).otherwise(nothing),
+        F.when(length >= MIDDLE * (1 - EDITS), F.array(F.split(line, " "))).otherwise(nothing),
+    )
+    found = F.when(length * EDITS < 1, nothing).when(F.octet_length(line) > 2 * length, F.array(runs(3))).otherwise(ranges)
+    return F.transform(found, lambda features: F.transform(features, lambda f: F.xxhash64(f)))
 
-def _keys(sim: Column, length: Column) -> Column:
-    """One key for each pair of blocks and length class.
+
+def _common_features(docs: DataFrame, text_col: str) -> list[int]:
+    """The most common features of a sample of the corpus."""
+    some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(SAMPLE)) == 0)
+    lines = some.select(F.explode(_normal_lines(text_col)).alias("line")).distinct()
+    counts = lines.select(F.explode(F.flatten(_features(F.col("line")))).alias("feature")).groupBy("feature").count()
+    return [r["feature"] for r in counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(COMMON).collect()]
+
+
+def _marks(features: Column, common: list[int]) -> Column:
+    """The first features in the order of their hashes, common ones after all others."""
+    last = F.lit(1 << 62)
+    ranks = F.transform(features, lambda f: F.shiftrightunsigned(f, 2) + F.when(f.isin(common), last).otherwise(F.lit(0)))
+    return F.slice(F.sort_array(F.array_distinct(ranks)), 1, MARKS)
+
+
+def _keys(marks: Column, length: Column) -> Column:
+    """One key for each two marks and length class.
 
     Similar lines have similar lengths: a line also joins the class that the shortest line
     similar to it belongs to, so every such pair has a class in common.
     """
-    parts = [F.shiftrightunsigned(sim, first).bitwiseAND(F.lit((1 << width) - 1)) for first, width in _BLOCKS]
-    pairs = list(combinations(range(len(_BLOCKS)), len(_BLOCKS) - DISTANCE))
-    classes = [F.floor(F.log(length * share) / F.log(F.lit(1.5))) for share in (1.0, 1 - EDITS)]
-    keys = [F.array(*[F.xxhash64(F.lit(n), parts[i], parts[j], c) for n, (i, j) in enumerate(pairs)]) for c in classes]
-    return F.when(classes[0] == classes[1], keys[0]).otherwise(F.concat(*keys))
+    classes = F.array_distinct(F.array(*[F.floor(F.log(length * share) / F.log(F.lit(1.5))) for share in (1.0, 1 - EDITS)]))
+
+    def pairs(own: Column) -> Column:
+        return F.flatten(F.transform(own, lambda a, i: F.transform(F.slice(own, i + 2, MARKS), lambda b: F.xxhash64(a, b))))
+
+    two = F.array_distinct(F.flatten(F.transform(marks, pairs)))
+    return F.flatten(F.transform(classes, lambda c: F.transform(two, lambda key: F.xxhash64(key, c))))
 
 
 def _close(left: str, right: str) -> Column:
     a, b = F.col(left)["length"], F.col(right)["length"]
-    near = F.bit_count(F.col(left)["sim"].bitwiseXOR(F.col(right)["sim"])) <= DISTANCE
-    return near & (F.greatest(a, b) - F.least(a, b) <= F.greatest(a, b) * EDITS)
+    return F.greatest(a, b) - F.least(a, b) <= F.greatest(a, b) * EDITS
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to remove: ``row`` (hash of id and text) and ``at``, an array of line positions."""
     row = F.xxhash64(id_col, text_col).alias("row")
-    lines = docs.select(row, F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("at", "line"))
-    lines = lines.withColumn("line", normal_form("line"))
-    words = lines.select(
-        "row", "doc", "at", F.xxhash64("line").alias("node"), F.length("line").alias("length"),
-        F.explode(F.split("line", " ")).alias("word"),
+    lines = docs.select(row, F.col(id_col).alias("doc"), F.posexplode(_normal_lines(text_col)).alias("at", "line"))
+    common = _common_features(docs, text_col)
+    marks = F.transform(_features(F.col("line")), lambda features: _marks(features, common))
+    lines = lines.where(F.size(F.split("line", " ")) >= MIN_WORDS).select(
+        "row", "doc", "at", F.xxhash64("line").alias("node"), F.length("line").alias("length"), marks.alias("marks")
     )
-    words = words.withColumn("word", F.xxhash64("word")).groupBy("row", "doc", "at", "node", "length")
-    lines = words.agg(F.count("*").alias("words"), *_bit_counts("word")).where(F.col("words") >= MIN_WORDS)
-    lines = lines.select("row", "doc", "at", "node", "length", _majority("words").alias("sim"))
     lines = durable(lines, "lines")
     place = F.struct(F.col("doc").isNull().alias("last"), "doc", "row", "at")
     distinct = lines.groupBy("node").agg(
-        F.min(place).alias("place"), F.count("*").alias("n"), F.min("sim").alias("sim"), F.min("length").alias("length")
+        F.min(place).alias("place"), F.count("*").alias("n"), F.first("marks").alias("marks"), F.min("length").alias("length")
     )
     distinct = durable(distinct, "distinct-lines")
 
@@ -108,8 +131,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .select("a", "b")
         )
 
-    keys = distinct.select(F.explode(_keys(F.col("sim"), F.col("length"))).alias("key"), "node")
-    groups = components_in_buckets(keys, distinct.select("node", "sim", "length"), _close, verify)
+    keys = distinct.select(F.explode(_keys(F.col("marks"), F.col("length"))).alias("key"), "node")
+    groups = components_in_buckets(keys, distinct.select("node", "length"), _close, verify)
     labelled = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = labelled.select("node", "component").join(first, "component").select("node", "first")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from marquee.llm import lines, near_duplicates, neighbours, urls
 from marquee.llm.components import connected_components
@@ -92,6 +93,25 @@ def test_repeated_lines_go_but_the_first(spark):
     assert got[2][0].startswith("own line of document two\n") and got[2][0].endswith("Of.")
 
 
+def test_similar_lines_of_any_length_equal_edit_distance(spark):
+    # Made-up words; in every second line one word is altered by as many characters as may differ.
+    rng = random.Random(4)
+    rows = []
+    for i in range(400):
+        words = ["".join(rng.choices("etaoinshrdlu", k=rng.randrange(2, 10))) for _ in range(rng.choice((5, 7, 10, 20, 50)))]
+        rows.append((2 * i, " ".join(words)))
+        at = rng.randrange(len(words))
+        edits = min(len(words[at]), int(len(rows[-1][1]) * lines.EDITS))
+        words[at] = "x" * edits + words[at][edits:]
+        rows.append((2 * i + 1, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left, right = docs.select(F.col("doc_id").alias("a"), F.col("text").alias("l")), docs.select(F.col("doc_id").alias("b"), F.col("text").alias("r"))
+    near = left.join(right, F.expr(f"a < b AND levenshtein(l, r, cast(greatest(length(l), length(r)) * {lines.EDITS} AS int)) >= 0"))
+    expected = {r["b"] for r in near.select("b").distinct().collect()}
+    assert len(expected) >= 400
+    assert {r["doc_id"] for r in lines.remove_repeated_lines(docs).where("n_removed > 0").collect()} == expected
+
+
 def test_rules_decide_before_the_classifier(spark):
     pages = [
         (1, "https://A.Example.NET/en/x?q#f", "example.net/en/", "allow"), (2, "http://example.net/de", "net/", "block"),
