@@ -1,7 +1,7 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
 Lines are compared in a normal form: lower case, punctuation and spacing unified. Equal
-lines are collapsed first. To find similar ones, each distinct line gets a
+lines are collapsed first, whatever their length. To find similar ones, each distinct line gets a
 few marks: of its features (overlapping runs of characters, or the words of a long line)
 those that come first in an order that all lines share, features common in the corpus last.
 Lines of similar length that have two marks in common are compared by edit distance. One
@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from marquee.llm.buckets import components_in_buckets
 from marquee.session import durable
 
-#: Lines of fewer words (headings, list items, fragments) recur in unrelated texts and stay.
-MIN_WORDS = 5
 #: Edits between two similar lines, as a share of the longer one.
 EDITS = 0.1
 #: Marks of a line. Two similar lines must have two of them in common to be compared.
@@ -107,7 +105,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = docs.select(row, F.col(id_col).alias("doc"), F.posexplode(_normal_lines(text_col)).alias("at", "line"))
     common = _common_features(docs, text_col)
     marks = F.transform(_features(F.col("line")), lambda features: _marks(features, common))
-    lines = lines.where(F.size(F.split("line", " ")) >= MIN_WORDS).select(
+    lines = lines.where("line != ''").select(
         "row", "doc", "at", F.xxhash64("line").alias("node"), F.length("line").alias("length"), marks.alias("marks")
     )
     lines = durable(lines, "lines")

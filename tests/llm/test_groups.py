@@ -90,7 +90,14 @@ def test_repeated_lines_go_but_the_first(spark):
     rows = lines.remove_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in rows}
     assert got[1] == (docs[0][1], 0) and got[3] == ("", 1) and got[4] == (None, 0) and got[5] == ("", 0) and got[6] == ("", 1)
-    assert got[2][0].startswith("own line of document two\n") and got[2][0].endswith("Of.")
+    assert got[2] == ("own line of document two", 2)
+
+
+def test_short_and_unspaced_lines_that_repeat_go(spark):
+    texts = ["Of.\n\n* * *\n同じ行が何度も繰り返されています。", "* * *\nOf!\n\n同じ行が何度も繰り返されています。", "of"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in lines.remove_repeated_lines(docs).collect()}
+    assert got == {0: (texts[0], 0), 1: ("", 3), 2: ("", 1)}
 
 
 def test_similar_lines_of_any_length_equal_edit_distance(spark):
