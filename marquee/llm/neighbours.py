@@ -7,8 +7,9 @@ for a neighbour of a neighbour is likely to be a neighbour; better ones enter th
 
 A list full of links may be missing some: its vector sits in a dense group. Such lists are
 enlarged to their whole connected group, which is compared block by block, so that links
-are counted in full without a row for each pair. At last a bounded set of vectors is compared
-with all others; where too few of their links were found, the search goes on with new orders.
+are counted in full without a row for each pair. At last bounded sets of vectors, inside and
+outside large groups, are compared with all others; where too few of their links were found, the
+search goes on with new orders, and in the end all vectors are compared block by block.
 """
 
 from __future__ import annotations
@@ -31,9 +32,11 @@ ROUNDS = 5
 #: Rounds end when less than this share of the lists' entries is new.
 SETTLED = 0.02
 BLOCK = 1_000
-#: Vectors of the audit (documented bound), and the share of their links that must be found.
-AUDIT = 200
+#: Vectors of the audit (documented bound) in groups larger than a list and outside them, and the
+#: share of a vector's links that must be found on average.
+AUDIT_LARGE, AUDIT = 200, 2_000
 RECALL = 0.98
+#: Searches before all vectors are compared.
 SEARCHES = 3
 
 _EDGES = "node long, near long, cosine double"
@@ -158,8 +161,41 @@ def _count_links(least: float):
     return count
 
 
+def _join_components(least: float):
+    """Links between the vectors of two blocks, one for each vector and other group found so far."""
+
+    def join(frame: pd.DataFrame) -> pd.DataFrame:
+        out: list[tuple[int, int]] = []
+        for _, own in frame.groupby("component"):
+            left, right = own[own["left"]], own[own["right"]]
+            if len(left) and len(right):
+                nodes, found = right["node"].to_numpy(), right["found"].to_numpy()
+                close = unit_rows(left["vector"]) @ unit_rows(right["vector"]).T >= least
+                close &= left["found"].to_numpy()[:, None] != found
+                for i in np.flatnonzero(close.any(axis=1)):
+                    _, first = np.unique(found[close[i]], return_index=True)
+                    out += [(left["node"].iloc[i], other) for other in nodes[close[i]][first]]
+        return pd.DataFrame(out, columns=["a", "b"], dtype="int64")
+
+    return join
+
+
+def missing_links(vectors: DataFrame, groups: DataFrame, least: float) -> DataFrame:
+    """Links that join all ``groups`` between which there is one, from a comparison of all vectors."""
+    found = vectors.join(groups.withColumnRenamed("component", "found"), "node", "left")
+    found = found.withColumn("found", F.coalesce("found", "node"))
+    kinds = vectors.select("node", F.xxhash64("label", "size").alias("component"))
+    return _block_pairs(found, kinds).groupBy("batch", "i", "j").applyInPandas(_join_components(least), "a long, b long")
+
+
 def count_links(vectors: DataFrame, groups: DataFrame, least: float) -> DataFrame:
-    """For each grouped vector the number of rows it is linked with in its group.
+    """For each grouped vector the number of rows it is linked with in its group."""
+    counted = _block_pairs(vectors, groups).groupBy("batch", "i", "j").applyInPandas(_count_links(least), "node long, links long")
+    return counted.groupBy("node").agg(F.sum("links").alias("links"))
+
+
+def _block_pairs(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+    """Deal the vectors of each group into blocks, with a row for each pair of blocks they are part of.
 
     Small groups share a task by hash; a large one is dealt into blocks, and every pair of
     blocks is compared in a task of its own. No task holds more than a few blocks.
@@ -176,16 +212,23 @@ def count_links(vectors: DataFrame, groups: DataFrame, least: float) -> DataFram
     as_left = F.struct(F.col("block").alias("i"), F.col("other").alias("j"), F.lit(True).alias("left"), (F.col("block") == F.col("other")).alias("right"))
     as_right = F.struct(F.col("other").alias("i"), F.col("block").alias("j"), F.lit(False).alias("left"), F.lit(True).alias("right"))
     sides = F.when(F.col("block") == F.col("other"), F.array(as_left)).otherwise(F.array(as_left, as_right))
-    pairs = rows.select("batch", "component", "node", "n", "size", "vector", F.inline(sides))
-    counted = pairs.groupBy("batch", "i", "j").applyInPandas(_count_links(least), "node long, links long")
-    return counted.groupBy("node").agg(F.sum("links").alias("links"))
+    return rows.select("batch", "component", *[c for c in vectors.columns if c != "label"], F.inline(sides))
 
 
 def recall(vectors: DataFrame, groups: DataFrame, least: float) -> float:
-    """The share of links of a bounded set of vectors that lie within the groups found."""
-    total = vectors.count()
-    chosen = F.pmod(F.xxhash64(F.lit("audit"), "node"), F.lit(max(total, 1))) < AUDIT
-    asked = vectors.where(chosen).select("node", "label", "size", "vector").collect()
+    """The share of a vector's links that lie within the groups found, on average.
+
+    Each vector counts once, however many links it has. Vectors of large groups and all others
+    are averaged apart, and the lower share is returned.
+    """
+    large = groups.groupBy("component").count().where(F.col("count") > LIST)
+    large = groups.join(large, "component").select("node", F.lit(True).alias("large"))
+    rows = durable(vectors.select("node").join(large, "node", "left").select("node", F.coalesce("large", F.lit(False)).alias("large")), "audit")
+    totals = {r["large"]: r["count"] for r in rows.groupBy("large").count().collect()}
+    place = F.xxhash64(F.lit("audit"), "node")
+    chosen = F.when(F.col("large"), F.pmod(place, F.lit(totals.get(True, 1))) < AUDIT_LARGE)
+    chosen = rows.where(chosen.otherwise(F.pmod(place, F.lit(totals.get(False, 1))) < AUDIT))
+    asked = vectors.join(chosen, "node").select("node", "label", "size", "vector").collect()
     by_kind: dict[tuple, list] = {}
     for r in asked:
         by_kind.setdefault((r["label"], r["size"]), []).append(r)
@@ -202,7 +245,9 @@ def recall(vectors: DataFrame, groups: DataFrame, least: float) -> float:
     true = vectors.mapInPandas(compare, "a long, b long").where("a != b")
     of = [groups.select(F.col("node").alias(end), F.col("component").alias(f"c{end}")) for end in "ab"]
     found = true.join(of[0], "a", "left").join(of[1], "b", "left")
-    share = found.agg(F.avg(F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("double"))).first()[0]
+    shares = found.groupBy("b").agg(F.avg(F.coalesce(F.col("ca") == F.col("cb"), F.lit(False)).cast("double")).alias("share"))
+    shares = shares.join(rows.withColumnRenamed("node", "b"), "b").groupBy("large").agg(F.avg("share").alias("share"))
+    share = shares.agg(F.min("share")).first()[0]
     return 1.0 if share is None else share
 
 
@@ -229,6 +274,8 @@ def link_embeddings(rows: DataFrame, least: float = 0.93, id_col: str = "vec_id"
         groups = connected_components(links)
         if recall(classes, groups, least) >= RECALL:
             break
+    else:
+        groups = connected_components(links.union(durable(missing_links(classes, groups, least), "links")))
     counted = count_links(classes, groups, least)
     found = classes.join(groups, "node", "left").join(counted, "node", "left").select(
         "label", "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("links", F.lit(0)) + F.col("n") - 1).alias("links")

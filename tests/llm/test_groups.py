@@ -81,6 +81,17 @@ def test_embedding_links_equal_all_pairs(spark):
     assert [found[i]["n_links"] for i in range(306)] == [*close.sum(axis=1), 0, 0, 0, 0, 0, 0]
 
 
+def test_isolated_pairs_count_beside_a_large_group(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    base = np.concatenate([np.repeat(rng.normal(size=(1, 32)), 300, axis=0), np.repeat(rng.normal(size=(40, 32)), 2, axis=0)])
+    vectors = (base + rng.normal(scale=0.02, size=base.shape)).astype(np.float32).tolist()
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    large = spark.createDataFrame([(0, i) for i in range(1, 300)], "a long, b long")
+    monkeypatch.setattr(neighbours, "search", lambda *_: (None, large))
+    found = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in neighbours.link_embeddings(rows).collect()}
+    assert found == {i: (0, 299) if i < 300 else (i - i % 2, 1) for i in range(380)}
+
+
 def test_repeated_lines_go_but_the_first(spark):
     long_line = " ".join(f"word{i}" for i in range(120))
     docs = [
