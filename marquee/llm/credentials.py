@@ -1,8 +1,9 @@
-"""Secrets in texts, told apart from copied examples by how many owners share them.
+"""Secrets in texts, told apart from copied examples by how widely they are spread.
 
 Patterns find the candidates in each text. Their hashes are counted over the corpus by
 distinct documents and distinct owners: a value that many owners carry is an example from
-some manual, while one that a single owner uses looks live. Values that turn up as live
+some manual, and so is one that fills many documents of a single owner; a value in a few
+documents of one owner looks live. Values that turn up as live
 credentials next to a key word are also marked where they stand alone.
 """
 
@@ -32,6 +33,9 @@ KINDS = ("assign", "access", "hex", "private", "bearer")
 BASE_KINDS = KINDS[:3]
 #: A value found with at least this many owners is a copied example.
 EXAMPLE_OWNERS = 3
+#: So is one found in at least this many repositories, whoever owns them: a credential in use is
+#: repeated in a few places, not in dozens.
+EXAMPLE_REPOSITORIES = 20
 
 _FOUND = "array<struct<kind:string,first:int,past:int,value:string>>"
 
@@ -81,7 +85,8 @@ def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_
     """``docs`` with the columns ``found`` and ``n_live``.
 
     ``found`` lists the candidates of each whole text with ``kind``, ``first``, ``past``,
-    ``value`` (a hash) and ``live``: whether fewer than ``EXAMPLE_OWNERS`` owners hold the value.
+    ``value`` (a hash) and ``live``: whether fewer than ``EXAMPLE_OWNERS`` owners and fewer than
+    ``EXAMPLE_REPOSITORIES`` repositories hold the value.
     ``n_live`` counts the live ones. Null and empty texts hold none. Rows without an owner
     count for no owner. Repeated rows of a document do not add to the counts. Existing
     columns of these names are replaced, and the text is not returned.
@@ -92,7 +97,8 @@ def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_
     found = rows.mapInPandas(_scan, schema).withColumn("_row", F.monotonically_increasing_id())
     found = durable(found, "candidates")
     filled = found.where(F.size("found") > 0)
-    examples = ownership(filled, owner_col, repository_col).where(F.col("owners") >= EXAMPLE_OWNERS)
+    examples = ownership(filled, owner_col, repository_col)
+    examples = examples.where((F.col("owners") >= EXAMPLE_OWNERS) | (F.col("repositories") >= EXAMPLE_REPOSITORIES))
     spans = filled.select("_row", F.posexplode("found.value").alias("at", "value"))
     copied = spans.join(examples.select("value"), "value").groupBy("_row").agg(F.collect_list("at").alias("_copied"))
     live = F.expr("""transform(found, (s, i) -> named_struct('kind', s.kind, 'first', s.first, 'past', s.past,

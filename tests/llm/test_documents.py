@@ -80,6 +80,14 @@ def test_values_of_many_owners_are_examples(spark):
     assert live == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 9: 1}
 
 
+def test_values_in_many_documents_of_one_owner_are_examples(spark):
+    # Made-up credentials: one copied into many documents of one owner, one held by two of them.
+    rows = [(i, "token=copied1234", "owner") for i in range(40)] + [(i, "token=single1234", "owner") for i in (50, 51)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    live = {r["doc_id"]: r["n_live"] for r in credentials.scan(docs).collect()}
+    assert live == {**dict.fromkeys(range(40), 0), 50: 1, 51: 1}
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").withColumnRenamed("doc_id", "id")
