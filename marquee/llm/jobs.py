@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm import (
-    credentials, decontamination, language, lines, near_duplicates, neighbours, pieces, quality, toxicity, urls,
+    credentials, decontamination, language, lines, near_duplicates, neighbours, pieces, quality, repeats, runs, search,
+    toxicity, urls,
 )
 
 
@@ -85,3 +86,30 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document, with the number that look live."""
     return credentials.report(read(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=20)
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats elsewhere in strings of 400 bytes, and a digest of the rest."""
+    found = repeats.remove_repeats(read(spark, folder, "documents"), length=400)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one with most repeats, and digests of all."""
+    found = runs.find_runs(docs)
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    best = F.element_at(
+        F.sort_array(F.transform("runs", lambda r: F.struct(-(r["length"] / r["period"]), r["start"], r["period"], r["length"]))), 1
+    )
+    best = F.when(F.size("runs") > 0, best)
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), listed.alias("listed"), "collapsed").select(
+        "doc_id", "n_runs", F.col("best.start").alias("start"), F.col("best.length").alias("length"), F.col("best.period").alias("period"),
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.when(F.col("n_runs") > 0, F.concat("listed", F.lit("\n"))).otherwise(F.lit("")), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
