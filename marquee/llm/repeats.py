@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import mix
+from marquee.llm.membership import Membership
 from marquee.session import durable
 
 #: Bytes by which a position is chosen and first ranked.
-SEED = 32
+SEED = 128
 #: Offsets that share a rank, turn by turn; after the last turn each offset has had its own.
 WIDTHS = (64, 8, 1)
 #: Bytes of text that are searched for positions at a time.
@@ -171,33 +172,40 @@ def _repeated_spans(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame
     Texts that have copies get no spans; they are repeated as a whole.
     """
     rank = ["seed", "rank_a", "rank_b"]
+    place = [*_TEXT, "at"]
 
     def classes(rows: DataFrame) -> DataFrame:
-        """One row for each rank, with whether the text it covers is repeated."""
-        one = [F.first(c).alias(c) for c in rows.columns if c not in (*rank, "known")]
+        """One position for each rank, and whether the text that the rank covers is repeated."""
+        one = [F.first(c).alias(c) for c in place]
         return durable(rows.groupBy(*rank).agg(((F.count("*") > 1) | F.max("known")).alias("repeated"), *one), "ranks")
 
-    def undecided(ranks: DataFrame) -> DataFrame:
-        """Positions whose seed others have too, so that part of the text around them may be repeated."""
-        shared = ranks.groupBy("seed").count().where("count > 1").select("seed")
-        return ranks.join(shared, "seed", "left_semi").withColumnRenamed("repeated", "known").drop(*rank)
-
     def newly_covered(rows: DataFrame, ranks: DataFrame) -> DataFrame:
-        again = ranks.where("repeated").select(*rank)
-        return durable(_covered(rows.where("NOT known").join(again, rank, "left_semi"), length), "spans")
+        """The bytes of the strings that repeated positions stand for."""
+        again = rows.where("NOT known").join(ranks.where("repeated").select(*rank), rank, "left_semi")
+        begin, end = F.col("at") - F.col("high"), F.col("at") - F.col("low") + length
+        return durable(again.select(*_TEXT, begin.alias("begin"), end.alias("end")), "spans")
+
+    def undecided(rows: DataFrame, ranks: DataFrame) -> DataFrame:
+        """One position of each rank whose seed others have too: part of the text around it may be repeated."""
+        shared = ranks.groupBy("seed").count().where("count > 1").select("seed")
+        chosen = ranks.join(shared, "seed", "left_semi").select(*rank, *place, "repeated")
+        return rows.join(chosen, [*rank, *place]).withColumn("known", F.col("repeated")).drop("repeated", *rank)
 
-    sampled = durable(texts.mapInArrow(_sample(length), _POSITIONS), "positions")
+    sampled = texts.mapInArrow(_sample(length), _POSITIONS)
     one = [F.first(c).alias(c) for c in ("spans", "found")]
     distinct = durable(sampled.groupBy(*_TEXT).agg(F.count("*").alias("copies"), F.min("doc").alias("doc"), *one), "distinct-texts")
     rows = distinct.select(*_TEXT, "doc", "copies", F.inline("found"))
     rows = rows.withColumn("known", (F.col("known") == 1) | (F.col("copies") > 1)).drop("copies")
+    recurring = rows.groupBy("seed").agg(F.count("*").alias("n"), F.max("known").alias("known")).where("n > 1 OR known")
+    rows = durable(rows.where(Membership(recurring, "seed").possible("seed")), "recurring")
     ranks = classes(rows)
     spans = distinct.where("copies = 1").select(*_TEXT, F.inline("spans")).union(newly_covered(rows, ranks))
 
     # The surroundings of undecided positions are cut out of the texts once.
+    rows = durable(undecided(rows, ranks), "undecided")
     around = F.substring("text", F.col("at") - F.col("high") + 1, F.col("high") - F.col("low") + length)
-    rows = undecided(ranks).join(texts.select(*_TEXT, "doc", "text"), [*_TEXT, "doc"])
-    rows = durable(rows.select(*_TEXT, "at", "low", "high", "known", around.alias("around")), "surroundings")
+    sources = texts.select(*_TEXT, "doc", "text").where(Membership(rows, "text_a").possible("text_a"))
+    rows = rows.join(sources, [*_TEXT, "doc"]).select(*place, "low", "high", "known", around.alias("around"))
     for width in WIDTHS:
         share = F.explode(F.sequence((F.col("low") / width).cast("int"), (F.col("high") / width).cast("int")))
         rows = rows.select("*", share.alias("share")).withColumn("least", F.col("share") * width)
@@ -205,12 +213,12 @@ def _repeated_spans(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame
         common = F.substring("around", F.col("high") - F.col("least") + 1, F.lit(length - width + 1))
         own = F.substring("around", F.col("high") - high + 1, high - low + length)
         seed = F.xxhash64("share", common).alias("seed")
-        rows = rows.select(*_TEXT, "at", "known", low.alias("low"), high.alias("high"), seed, own.alias("around"))
+        rows = rows.select(*place, "known", low.alias("low"), high.alias("high"), seed, own.alias("around"))
         rows = rows.withColumns({"rank_a": F.xxhash64("low", "high", "around"), "rank_b": F.xxhash64("around", "low", "high")})
         rows = durable(rows, "ranked")
         ranks = classes(rows)
         spans = spans.union(newly_covered(rows, ranks))
-        rows = undecided(ranks)
+        rows = undecided(rows, ranks)
     return distinct.select(*_TEXT, "copies"), spans
 
 
@@ -230,8 +238,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
     copies, spans = _repeated_spans(texts.withColumns(key), length)
     spans = spans.groupBy(*_TEXT).agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     found = durable(copies.join(spans, _TEXT, "left").where("copies > 1 OR spans IS NOT NULL"), "repeated")
-    rows = docs.select(F.col(id_col).alias("_id"), text.alias("text")).withColumns(key)
-    rows = rows.join(found, _TEXT, "left").select("_id", F.octet_length("text").cast("long").alias("n_bytes"), "text", F.coalesce("copies", F.lit(1)).alias("copies"), "spans")
+    rows = docs.select(F.col(id_col).alias("_id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text")).withColumns(key)
+    concerned = Membership(found, "text_a").possible("text_a")
+    whole = rows.where(~concerned).select(
+        "_id", "n_bytes", F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.col("text").alias("kept")
+    )
+    rows = rows.where(concerned).join(found, _TEXT, "left").select("_id", "n_bytes", "text", F.coalesce("copies", F.lit(1)).alias("copies"), "spans")
     kind = docs.schema[id_col].dataType.simpleString()
-    out = rows.mapInArrow(_cut(length), f"_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.withColumnRenamed("_id", id_col)
+    cut = rows.mapInArrow(_cut(length), f"_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
+    return whole.union(cut).withColumnRenamed("_id", id_col)
