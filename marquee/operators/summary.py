@@ -50,11 +50,16 @@ def exact_median(df: DataFrame, keys: list[str], value: str, alias: str = "media
     )
 
 
+def exact_mean(value: str) -> Column:
+    """Mean of a double column, summed as decimals so that it is the same in any partitioning."""
+    return F.sum(F.col(value).cast("decimal(28,15)")).cast("double") / F.count(value)
+
+
 def _summary_measures(fan: DataFrame) -> DataFrame:
     roi_thousandths = F.rint(F.col("roi") * 1000).cast("bigint")
     return fan.groupBy(*SUMMARY_KEYS).agg(
         F.count_distinct("tmdb_id").alias("film_count"),
-        round_half_even(F.avg("vote_average"), 2).alias("avg_vote_average"),
+        round_half_even(exact_mean("vote_average"), 2).alias("avg_vote_average"),
         (F.rint(F.sum(roi_thousandths) / F.count("roi")) / 1000).alias("avg_roi"),
         F.sum("profit").alias("total_profit"),
         F.rint(F.sum("budget") / F.count("budget")).alias("avg_budget"),
@@ -98,7 +103,7 @@ def approx_genre_decade_summary(fanout: DataFrame, rsd: float = 0.005, accuracy:
         fan.groupBy(*SUMMARY_KEYS)
         .agg(
             F.greatest(F.approx_count_distinct("tmdb_id", rsd), F.lit(1)).cast("bigint").alias("film_count"),
-            round_half_even(F.avg("vote_average"), 2).alias("avg_vote_average"),
+            round_half_even(exact_mean("vote_average"), 2).alias("avg_vote_average"),
             (F.rint(F.sum(roi_thousandths) / F.count("roi")) / 1000).alias("avg_roi"),
             F.percentile_approx("roi", 0.5, accuracy).alias("median_roi"),
             F.sum("profit").alias("total_profit"),
@@ -152,7 +157,7 @@ def tier_performance_matrix(enriched: DataFrame) -> DataFrame:
     """
     cells = enriched.groupBy("budget_tier", "performance").agg(
         F.count("*").alias("films"),
-        round_half_even(F.avg("vote_average"), 2).alias("avg_vote_average"),
+        round_half_even(exact_mean("vote_average"), 2).alias("avg_vote_average"),
     )
     return cells.withColumn(
         "share", F.col("films") / F.sum("films").over(Window.partitionBy())

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, links, loader, metrics, summary
+from marquee.operators import cleaning, links, loader, metrics, summary, trends
 from marquee.operators import links as links_ops
 from marquee.session import durable, new_run_dir
 from marquee.sources.csv import read_csv_lines, write_csv
@@ -187,6 +187,18 @@ def rating_roi_fit(spark: SparkSession, root: str) -> DataFrame:
     return summary.rating_roi_fit(fan)
 
 
+def genre_gap_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres rate better or worse than they earn, and how that changes by decade."""
+    batch = FilmBatch.from_folder(spark, root).materialize()
+    return trends.genre_gap_trend(metrics.with_metrics(batch.films), batch.pruned, batch.genres)
+
+
+def catalogue_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Films, money and ratings for every combination of genre, decade and language."""
+    batch = FilmBatch.from_folder(spark, root).materialize()
+    return trends.catalogue_cube(metrics.with_metrics(batch.films), batch.pruned, batch.genres)
+
+
 def approx_distinct_films(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Rows and an estimate of distinct films per extraction year."""
     raw = _raw(spark, root)

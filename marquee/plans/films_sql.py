@@ -33,6 +33,9 @@ def _r(x: str, d: int) -> str:
     return f"(round_even(CAST({x} AS DOUBLE) * {f}, 0) / {f})"
 
 
+# Ratings are summed as decimals: a sum of doubles depends on the order of the rows.
+_MEAN_RATING = "CAST(sum(CAST(vote_average AS DECIMAL(28,15))) AS DOUBLE) / count(vote_average)"
+
 FLATTEN_FILMS_SQL = """
 SELECT src_file, src_pos, id AS tmdb_id, imdb_id,
        COALESCE(NULLIF(title, ''), original_title) AS title,
@@ -132,7 +135,7 @@ JOIN ({ENRICHED_FILMS_SQL}) e ON e.tmdb_id = p.tmdb_id
 GENRE_DECADE_SUMMARY_SQL = f"""
 SELECT genre_name, decade,
        CAST(count(DISTINCT tmdb_id) AS BIGINT) AS film_count,
-       {_r('avg(vote_average)', 2)} AS avg_vote_average,
+       {_r(_MEAN_RATING, 2)} AS avg_vote_average,
        round_even(CAST(sum(CAST(round_even(roi * 1000.0, 0) AS BIGINT)) AS DOUBLE) / count(roi), 0) / 1000.0 AS avg_roi,
        {_r('median(roi)', 3)} AS median_roi,
        CAST(sum(profit) AS BIGINT) AS total_profit,
@@ -213,7 +216,7 @@ WHERE genre_id IS NULL OR genre_id NOT IN (SELECT genre_id FROM genre_lookup)
 
 TIER_PERFORMANCE_MATRIX_SQL = f"""
 SELECT budget_tier, performance, CAST(count(*) AS BIGINT) AS films,
-       {_r('avg(vote_average)', 2)} AS avg_vote_average,
+       {_r(_MEAN_RATING, 2)} AS avg_vote_average,
        count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM ({CLEAN_FILMS_SQL}) c) AS share
 FROM ({ENRICHED_FILMS_SQL}) e
 GROUP BY budget_tier, performance
@@ -306,3 +309,44 @@ SELECT {" || ',' || ".join(_csv_field(c) for c in (
     "total_profit", "avg_budget"))} AS line
 FROM ({GENRE_DECADE_SUMMARY_SQL}) s
 """
+
+GENRE_GAP_TREND_SQL = f"""
+WITH films AS (
+    SELECT tmdb_id, decade, revenue, vote_average FROM ({ENRICHED_FILMS_SQL}) enriched
+    WHERE decade IS NOT NULL AND vote_average IS NOT NULL
+), ranked AS (
+    SELECT tmdb_id, decade, count(*) OVER d AS n,
+           2 * (rank() OVER (d ORDER BY revenue) - 1) + count(*) OVER (PARTITION BY decade, revenue) AS revenue_place,
+           2 * (rank() OVER (d ORDER BY vote_average) - 1) + count(*) OVER (PARTITION BY decade, vote_average) AS rating_place
+    FROM films WINDOW d AS (PARTITION BY decade)
+), groups AS (
+    SELECT genre_name, r.decade, count(*) AS films,
+           sum(revenue_place) / (2.0 * max(n) * count(*)) AS revenue_rank,
+           sum(rating_place) / (2.0 * max(n) * count(*)) AS rating_rank,
+           sum(rating_place - revenue_place) / (2.0 * max(n) * count(*)) AS gap,
+           avg(CAST(rating_place > revenue_place AS INT)) AS share_above
+    FROM ranked r JOIN ({FILM_GENRE_FANOUT_SQL}) fan ON fan.tmdb_id = r.tmdb_id
+    GROUP BY genre_name, r.decade
+), changes AS (
+    SELECT *, gap - lag(gap) OVER (PARTITION BY genre_name ORDER BY decade) AS change FROM groups
+)
+SELECT genre_name, decade, films, CAST(revenue_rank AS DOUBLE) AS revenue_rank, CAST(rating_rank AS DOUBLE) AS rating_rank,
+       CAST(CASE WHEN abs(gap) > 1e-12 THEN gap ELSE 0 END AS DOUBLE) AS gap, share_above,
+       CAST(CASE WHEN abs(change) <= 1e-12 THEN 0 ELSE change END AS DOUBLE) AS change
+FROM changes
+"""
+
+CATALOGUE_CUBE_SQL = f"""
+WITH films AS (SELECT * FROM ({ENRICHED_FILMS_SQL}) enriched),
+fan AS (SELECT DISTINCT tmdb_id, genre_name FROM ({FILM_GENRE_FANOUT_SQL}) fanout),
+facts AS (
+    SELECT true AS by_genre, genre_name, films.* FROM films LEFT JOIN fan USING (tmdb_id)
+    UNION ALL SELECT false, NULL, films.* FROM films
+)
+SELECT by_genre, grouping(decade) = 0 AS by_decade, grouping(original_language) = 0 AS by_language,
+       genre_name, decade, original_language, count(*) AS films,
+       CAST(sum(revenue) AS BIGINT) AS total_revenue, CAST(sum(profit) AS BIGINT) AS total_profit,
+       {_MEAN_RATING} AS avg_vote_average
+FROM facts GROUP BY by_genre, genre_name, CUBE (decade, original_language)
+HAVING count(*) > 0
+"""

@@ -8,6 +8,7 @@ store folder beneath ``spark.checkpoint.dir`` and return the snapshot read back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from marquee.operators import reports
 from marquee.operators import store as ops
 from marquee.plans.films import FilmBatch
 from marquee.session import durable, fail_if_any, literal_rows, new_run_dir
+from marquee.sources.catalog import StoreCatalog
 from marquee.sources.csv import write_ordered_csv
 from marquee.sources.store import SnapshotStore, new_version
 from marquee.sources.tables import TableFolder
@@ -110,6 +112,22 @@ def _merge(spark: SparkSession, root: str, run_ts=DEFAULT_RUN_TS, films: bool =
     return StoreMerge(batch, open_store(spark, root), run_ts)
 
 
+def create_tables(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Create the store's tables and view in the catalog, fill them, and create them again.
+
+    Returns what the catalog then shows of each object. Without ``database`` a new one is made;
+    in an existing one, the stored rows are added to tables that are still empty.
+    """
+    catalog = StoreCatalog(spark, database or f"film_store_{uuid.uuid4().hex[:12]}")
+    catalog.create()
+    for name, rows in zip(("films", "genres", "film_genres"), _store_tables(spark, root)):
+        if catalog.table(name).isEmpty():
+            catalog.add(name, rows)
+    catalog.create()
+    schema = "object_name string, kind string, column_names array<string>, row_count bigint"
+    return literal_rows(spark, schema, catalog.objects())
+
+
 def storage_cast(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned films in the store's column types."""
     return ops.storage_cast(FilmBatch.from_folder(spark, root).films)

@@ -148,6 +148,8 @@ TABLES = {
     "extracted_films": RAW_FILMS,
     "listing_pages": LISTING_PAGES,
     "detail_responses": DETAIL_RESPONSES,
+    "later_listing_pages": LISTING_PAGES,
+    "later_detail_responses": DETAIL_RESPONSES,
     "genre_lookup": GENRE_LOOKUP,
     "stored_genres": STORED_GENRES,
     "stored_films": STORED_FILMS,
