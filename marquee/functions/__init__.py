@@ -14,7 +14,7 @@ from marquee.functions.parsing import (
     title_fallback,
 )
 from marquee.functions.payload import json_object_has_key
-from marquee.functions.rounding import round_half_even, round_half_up
+from marquee.functions.rounding import round_half_even
 
 __all__ = [
     "budget_tier",
@@ -27,6 +27,5 @@ __all__ = [
     "numeral_double",
     "performance",
     "round_half_even",
-    "round_half_up",
     "title_fallback",
 ]

@@ -19,11 +19,6 @@ def round_half_even(x: Column, digits: int) -> Column:
     return F.rint(x * F.lit(factor)) / F.lit(factor)
 
 
-def round_half_up(x: Column, digits: int) -> Column:
-    """Round half away from zero on the shortest decimal form of the value."""
-    return F.round(x, digits)
-
-
 def mean_half_up(total: Column, count: Column) -> Column:
     """The mean ``total / count`` of integers, rounded half away from zero, exactly.
 

@@ -180,68 +180,69 @@ def _repeats(df: DataFrame, key: str | list[str], nulls_count: bool) -> DataFram
     return per.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations"))
 
 
-def constraint_violations(films: DataFrame, genres: DataFrame, links: DataFrame) -> DataFrame:
-    """One row per declared constraint of the store with its count of offending rows."""
+FILM_CHECKS = ("films_not_null", "chk_budget_positive", "chk_revenue_positive", "chk_vote_count")
+
+
+def constraint_violations(films: DataFrame, genres: DataFrame, links: DataFrame,
+                          only: set[str] | None = None) -> DataFrame:
+    """One row per declared constraint of the store with its count of offending rows.
+
+    With ``only``, just the named constraints are evaluated and just their tables read.
+    """
     not_null = F.lit(False)
     for c in ("film_id", "tmdb_id", "title", "budget", "revenue", "vote_count", "created_at", "updated_at"):
         not_null = not_null | F.col(c).isNull()
-    checks = films.agg(
-        F.count_if(not_null).alias("films_not_null"),
-        F.count_if(F.col("budget") <= 0).alias("chk_budget_positive"),
-        F.count_if(F.col("revenue") <= 0).alias("chk_revenue_positive"),
-        F.count_if(F.col("vote_count") < 100).alias("chk_vote_count"),
-    ).select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(n).alias("constraint_name"), F.col(n).cast("bigint").alias("violations"))
-                    for n in ("films_not_null", "chk_budget_positive", "chk_revenue_positive", "chk_vote_count")
-                ]
-            )
-        )
-    )
+    broken = dict(zip(FILM_CHECKS, (not_null, F.col("budget") <= 0, F.col("revenue") <= 0, F.col("vote_count") < 100)))
 
-    def named(df: DataFrame, name: str) -> DataFrame:
-        return df.select(F.lit(name).alias("constraint_name"), "violations")
+    def checks(names: list[str]) -> DataFrame:
+        """The value checks of films, all in one scan."""
+        counts = films.agg(*[F.count_if(broken[n]).alias(n) for n in names])
+        return counts.select(F.inline(F.array(*[
+            F.struct(F.lit(n).alias("constraint_name"), F.col(n).cast("bigint").alias("violations")) for n in names
+        ])))
 
-    def counted(df: DataFrame, name: str) -> DataFrame:
-        return df.agg(F.count("*").cast("bigint").alias("violations")).select(
-            F.lit(name).alias("constraint_name"), "violations"
-        )
+    def orphans(found: DataFrame) -> DataFrame:
+        return found.agg(F.count("*").cast("bigint").alias("violations"))
 
     film_keys = films.select("film_id").filter(F.col("film_id").isNotNull())
-    parts = [
-        named(_repeats(films.select("film_id"), "film_id", True), "films_pkey"),
-        named(_repeats(films.select("tmdb_id"), "tmdb_id", False), "films_tmdb_id_key"),
-        checks,
-        named(_repeats(genres.select("genre_id"), "genre_id", True), "genres_pkey"),
-        named(_repeats(genres.select("name"), "name", True), "genres_name_key"),
-        named(_repeats(links.select("film_id", "genre_id"), ["film_id", "genre_id"], True), "film_genres_pkey"),
-        counted(links.join(film_keys, "film_id", "left_anti"), "film_genres_film_id_fkey"),
-        counted(unknown_genre_links(links, genres), "film_genres_genre_id_fkey"),
+    parts = {
+        "films_pkey": lambda: _repeats(films.select("film_id"), "film_id", True),
+        "films_tmdb_id_key": lambda: _repeats(films.select("tmdb_id"), "tmdb_id", False),
+        "genres_pkey": lambda: _repeats(genres.select("genre_id"), "genre_id", True),
+        "genres_name_key": lambda: _repeats(genres.select("name"), "name", True),
+        "film_genres_pkey": lambda: _repeats(links.select("film_id", "genre_id"), ["film_id", "genre_id"], True),
+        "film_genres_film_id_fkey": lambda: orphans(links.join(film_keys, "film_id", "left_anti")),
+        "film_genres_genre_id_fkey": lambda: orphans(unknown_genre_links(links, genres)),
+    }
+    found = [
+        count().select(F.lit(name).alias("constraint_name"), "violations")
+        for name, count in parts.items() if only is None or name in only
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    values = [n for n in FILM_CHECKS if only is None or n in only]
+    if values:
+        found.append(checks(values))
+    out = found[0]
+    for part in found[1:]:
+        out = out.unionByName(part)
     return out.withColumn("ok", F.col("violations") == 0)
 
 
-# The constraints that a new snapshot of each table can break.
+# The constraints that merging a batch into each table can break. Merges remove no genre, so
+# a link to a missing genre is never their doing.
 CONSTRAINTS_OF = {
-    "films": {"films_pkey", "films_tmdb_id_key", "films_not_null", "chk_budget_positive",
-              "chk_revenue_positive", "chk_vote_count", "film_genres_film_id_fkey"},
-    "genres": {"genres_pkey", "genres_name_key", "film_genres_genre_id_fkey"},
+    "films": {"films_pkey", "films_tmdb_id_key", "film_genres_film_id_fkey", *FILM_CHECKS},
+    "genres": {"genres_pkey", "genres_name_key"},
     "film_genres": {"film_genres_pkey", "film_genres_film_id_fkey", "film_genres_genre_id_fkey"},
 }
 
 
 def require_constraints(films: DataFrame, genres: DataFrame, links: DataFrame,
                         written: tuple[str, ...] = ("films", "genres", "film_genres")) -> DataFrame:
-    """Evaluate every constraint; raise when one that the ``written`` tables can break is
+    """Evaluate the constraints that the ``written`` tables can break; raise when one is
     violated, else return the results."""
-    results = constraint_violations(films, genres, links).collect()
     relevant = set().union(*(CONSTRAINTS_OF[t] for t in written))
-    broken = [f"{r.constraint_name}={r.violations}" for r in results if not r.ok and r.constraint_name in relevant]
+    results = constraint_violations(films, genres, links, relevant).collect()
+    broken = [f"{r.constraint_name}={r.violations}" for r in results if not r.ok]
     if broken:
         raise JobFailure("store snapshot violates constraints: " + ", ".join(broken))
     return literal_rows(films.sparkSession, "constraint_name string, violations bigint, ok boolean",

@@ -12,7 +12,7 @@ import logging
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators import cleaning, links, loader, quality, reports
@@ -52,7 +52,7 @@ class BatchJob:
     def run(self) -> dict[str, DataFrame]:
         spark, batch = self.spark, self.batch
         batch.candidates = durable(batch.candidates, "candidates")
-        batch.films = durable(cleaning.clean_from_candidates(batch.candidates), "films")
+        batch.films = cleaning.clean_from_candidates(batch.candidates)
         batch.pruned = durable(links.prune_links(batch.links, batch.films), "pruned")
         gate = quality.enforce_quality(spark, quality.quality_checks(batch.films, batch.pruned, batch.genres))
         report = batch.report().collect()
@@ -82,9 +82,10 @@ class BatchJob:
         enriched = durable(batch.enriched())
         # One row per genre and decade: small enough to keep in memory for the export.
         summary = batch.summary(enriched).persist()
-        write_csv(enriched, f"{self.out}/exports/films_enriched")
+        written = Observation("export")
+        write_csv(enriched.observe(written, F.count("*").alias("rows")), f"{self.out}/exports/films_enriched")
         write_csv(summary, f"{self.out}/exports/genre_decade_summary")
-        exported = self._data_lines(f"{self.out}/exports/films_enriched")
+        exported = written.get["rows"]
         status = "PASS" if exported == cleaned else "FAIL"
         self.stages = literal_rows(spark, STAGES_SCHEMA, [(extracted, cleaned, loaded, exported, status)])
         self._report("stages", self.stages)
@@ -92,15 +93,6 @@ class BatchJob:
             raise JobFailure(f"exported {exported} enriched rows for {cleaned} cleaned films")
         return {"enriched": enriched, "summary": summary, "stages": self.stages, "gate": gate}
 
-    def _data_lines(self, path: str) -> int:
-        """Records written to a CSV folder, read back as CSV (headers skipped, quoted line
-        breaks kept inside their record)."""
-        return (
-            self.spark.read.options(header="true", multiLine="true", escape='"', quote='"')
-            .csv(path)
-            .count()
-        )
-
 
 def _job(spark: SparkSession, root: str, with_store: bool, run_ts=DEFAULT_RUN_TS) -> BatchJob:
     t = TableFolder(spark, root)

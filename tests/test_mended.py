@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import parsing, payload
 from marquee.plans import batch, extract, store
+from marquee.plans.films import FilmBatch
 from marquee.operators import reports
 from marquee.session import new_run_dir
 from marquee.sources.csv import write_ordered_csv
@@ -81,3 +82,11 @@ def test_direct_load_keeps_the_last_copy(spark, tiny):
     assert len(ids) == len(set(ids))
     joined = last.join(films, last.id == films.tmdb_id, "left")
     assert joined.where("revenue IS NULL OR revenue != last").count() == 0
+
+
+def test_an_old_broken_link_does_not_stop_a_genre_merge(spark, tiny):
+    merge = store.StoreMerge(FilmBatch.from_folder(spark, tiny), store.open_store(spark, tiny))
+    broken = merge.stored_links.limit(1).select("film_id", F.lit(987654).alias("genre_id"))
+    merge.stored_links = merge.stored_links.unionByName(broken)
+    merged = merge.write(films=False, links=False)["genres"]
+    assert merged.join(merge.stored_genres, "genre_id", "left_anti").count() == merged.count() - merge.stored_genres.count()
