@@ -3,8 +3,7 @@
 Patterns find the candidates in each text. Their hashes are counted over the corpus by
 distinct documents and distinct owners: a value that many owners carry is an example from
 some manual, and so is one that fills many documents of a single owner; a value in a few
-documents of one owner looks live. Values that turn up as live
-credentials next to a key word are also marked where they stand alone.
+documents of one owner looks live.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
 from marquee.session import durable
 
 _ASSIGN = re.compile(
@@ -94,7 +94,7 @@ def scan(docs: DataFrame, owner_col: str = "source", repository_col: str = "doc_
     own = ("found", "n_live", "_text", "_row", "_copied", text_col.lower())
     rows = docs.select(*[c for c in docs.columns if c.lower() not in own], F.col(text_col).alias("_text"))
     schema = rows.drop("_text").withColumn("found", F.array().cast(_FOUND)).schema
-    found = rows.mapInPandas(_scan, schema).withColumn("_row", F.monotonically_increasing_id())
+    found = map_in_pandas(rows, _scan, schema).withColumn("_row", F.monotonically_increasing_id())
     found = durable(found, "candidates")
     filled = found.where(F.size("found") > 0)
     examples = ownership(filled, owner_col, repository_col)

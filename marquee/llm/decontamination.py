@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
 from marquee.llm.hashing import ALPHANUMERIC, WordHasher, chunks
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -135,7 +136,7 @@ def find_contamination(
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         index = WindowIndex([tuple(r) for r in own.collect()], window)
-        out = out.mapInPandas(_scan(index, [*kept, "_text"]), out.schema)
+        out = map_in_pandas(out, _scan(index, [*kept, "_text"]), out.schema, numeric=("n_words",))
     return out.drop("_text")
 
 
@@ -164,4 +165,4 @@ def remove_spans(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
             yield frame.drop(columns="hits")
 
     found = find_contamination(docs, benchmark, text_col=text_col, **settings).select(*docs.columns, "hits")
-    return found.mapInPandas(cut, docs.schema)
+    return map_in_pandas(found, cut, docs.schema)

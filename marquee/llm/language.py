@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
 from marquee.llm.hashing import chunks
 from marquee.llm.sampling import held_out, sample_by_label
 
@@ -150,7 +151,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     own = ("lang_pred", "score", "accepted", "_text")
     rows = docs.select(*[c for c in docs.columns if c.lower() not in own], F.col(text_col).alias("_text"))
     schema = rows.drop("_text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0), "accepted": F.lit(True)}).schema
-    return rows.mapInPandas(run, schema)
+    return map_in_pandas(rows, run, schema)
 
 
 def identify_documents(docs: DataFrame) -> DataFrame:

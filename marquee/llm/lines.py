@@ -1,31 +1,38 @@
 """Removes lines that repeat, exactly or nearly, within and across documents.
 
 Lines are compared in a normal form: lower case, punctuation and spacing unified. Equal
-lines are collapsed first, whatever their length. To find similar ones, each distinct line gets a
-few marks: of its features (overlapping runs of characters, or the words of a long line)
-those that come first in an order that all lines share, features common in the corpus last.
-Lines of similar length that have two marks in common are compared by edit distance. One
-occurrence of each connected group of lines stays, the first by document id and position.
+lines are collapsed first, whatever their length. To find similar ones, the words of each line
+are dealt into blocks by their hashes. A changed word touches two blocks at most, so by the
+pigeonhole principle lines with few changed words have a block in common; short lines are
+compared without one word at a time instead. Pairs that share a block and have similar SimHashes
+are compared by edit distance. One occurrence of each connected group of lines stays, the first
+by document id and position.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.buckets import components_in_buckets
+from marquee.llm.membership import Membership
 from marquee.session import durable
 
 #: Edits between two similar lines, as a share of the longer one.
 EDITS = 0.1
-#: Marks of a line. Two similar lines must have two of them in common to be compared.
-MARKS = 8
-#: Characters up to which a line's features are runs of three, and of five; longer lines have words.
-SHORT, MIDDLE = 60, 400
-#: Features that become marks only where a line has too few others. The list orders features
-#: and excludes none, so it is taken from about one document in SAMPLE.
-COMMON = 300
-SAMPLE = 50
+#: Blocks that the words of a line are dealt into.
+BLOCKS = 8
+#: Words up to which lines are compared by pairs of larger blocks; longer ones by single blocks.
+MIDDLE = 60
+#: Bits of 64 in which the SimHashes of similar lines may differ.
+DISTANCE = 26
+#: Characters from which edits are counted in words.
+LONG = 4_000
+#: Four counters in a long, and the most that each can hold.
+_LANES, _FULL = 0x0001000100010001, 0x3FFF
 
 
 def normal_form(line: Column) -> Column:
@@ -42,99 +49,104 @@ def _normal_lines(text_col: str) -> Column:
     return F.transform(F.split(text_col, "\n"), normal_form)
 
 
-def _features(line: Column) -> Column:
-    """Arrays of feature hashes, one for each range of lengths that the line belongs to.
-
-    The ranges overlap by the difference in length that similar lines may have, so each such pair
-    has a range in common. Scripts of three bytes a character are mostly written without
-    spaces and have runs of characters at any length.
-    """
-    length = F.length(line)
-
-    def runs(size: int) -> Column:
-        return F.regexp_extract_all(line, F.lit(f"(?=(.{{{size}}}))"), F.lit(1))
+def _words(line: Column) -> Column:
+    """Words; of scripts with three bytes a character, mostly written without spaces, the characters."""
+    return F.split(line, F.when(F.octet_length(line) > 2 * F.length(line), "").otherwise(" "))
 
-    nothing = F.array().cast("array<array<string>>")
-    ranges = F.concat(
-        F.when(length <= SHORT, F.array(runs(3))).otherwise(nothing),
-        F.when((length >= SHORT * (1 - EDITS)) & (length <= MIDDLE), F.array(runs(5))).otherwise(nothing),
-        F.when(length >= MIDDLE * (1 - EDITS), F.array(F.split(line, " "))).otherwise(nothing),
-    )
-    found = F.when(length * EDITS < 1, nothing).when(F.octet_length(line) > 2 * length, F.array(runs(3))).otherwise(ranges)
-    return F.transform(found, lambda features: F.transform(features, lambda f: F.xxhash64(f)))
 
+def _simhash(count: str) -> Column:
+    """The bits that more than half of a line's words have, from counters of four bits each.
 
-def _common_features(docs: DataFrame, text_col: str) -> list[int]:
-    """The most common features of a sample of the corpus."""
-    some = docs.where(F.pmod(F.xxhash64(text_col), F.lit(SAMPLE)) == 0)
-    lines = some.select(F.explode(_normal_lines(text_col)).alias("line")).distinct()
-    counts = lines.select(F.explode(F.flatten(_features(F.col("line")))).alias("feature")).groupBy("feature").count()
-    return [r["feature"] for r in counts.where("count > 1").orderBy(F.desc("count"), "feature").limit(COMMON).collect()]
+    Null for lines of more words than a counter holds.
+    """
+    most = (F.lit(_FULL) - F.floor(F.col(count) / 2)) * F.lit(_LANES)
+    bits = [
+        F.shiftleft(F.shiftright(F.col(f"lane{i}") + most, 14).bitwiseAND(F.lit(_LANES)), i) for i in range(16)
+    ]
+    return F.when(F.col(count) <= _FULL, reduce(lambda x, y: x.bitwiseOR(y), bits))
 
 
-def _marks(features: Column, common: list[int]) -> Column:
-    """The first features in the order of their hashes, common ones after all others."""
-    last = F.lit(1 << 62)
-    ranks = F.transform(features, lambda f: F.shiftrightunsigned(f, 2) + F.when(f.isin(common), last).otherwise(F.lit(0)))
-    return F.slice(F.sort_array(F.array_distinct(ranks)), 1, MARKS)
+def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every line with its place, the hash of its normal form, its SimHash and its blocks."""
+    row = F.xxhash64(id_col, text_col).alias("row")
+    lines = docs.select(row, F.col(id_col).alias("doc"), F.posexplode(_normal_lines(text_col)).alias("at", "line"))
+    own = ["row", "doc", "at", "node", "length"]
+    # What concerns a whole line is computed before its words are exploded, not for each of them.
+    lines = lines.where("line != ''").select(
+        "row", "doc", "at", F.xxhash64("line").alias("node"), F.length("line").alias("length"), _words(F.col("line")).alias("all_words")
+    ).withColumn("short", F.size("all_words") <= BLOCKS)
+    each = lines.select(*own, "short", F.posexplode("all_words").alias("slot", "word")).withColumn("hash", F.xxhash64("word"))
+    # Each word of a short line is a block of its own.
+    block = F.when(F.col("short"), F.col("slot")).otherwise(F.shiftrightunsigned("hash", 61))
+    blocks = [F.bit_xor(F.when(F.col("block") == i, F.col("hash")).otherwise(F.lit(0))).alias(f"block{i}") for i in range(BLOCKS)]
+    lanes = [F.try_sum(F.shiftrightunsigned("hash", i).bitwiseAND(F.lit(_LANES))).alias(f"lane{i}") for i in range(16)]
+    found = each.withColumn("block", block).groupBy(*own).agg(F.count("*").alias("words"), *blocks, *lanes)
+    return found.select(*own, "words", _simhash("words").alias("simhash"), F.array(*[f"block{i}" for i in range(BLOCKS)]).alias("blocks"))
 
 
-def _keys(marks: Column, length: Column) -> Column:
-    """One key for each two marks and length class.
+def _keys() -> Column:
+    """What similar lines have in common: all words but one, two quarters of the words, or a block.
 
-    Similar lines have similar lengths: a line also joins the class that the shortest line
-    similar to it belongs to, so every such pair has a class in common.
+    Lines of about ``MIDDLE`` words have both of the last kinds.
     """
-    classes = F.array_distinct(F.array(*[F.floor(F.log(length * share) / F.log(F.lit(1.5))) for share in (1.0, 1 - EDITS)]))
-
-    def pairs(own: Column) -> Column:
-        return F.flatten(F.transform(own, lambda a, i: F.transform(F.slice(own, i + 2, MARKS), lambda b: F.xxhash64(a, b))))
-
-    two = F.array_distinct(F.flatten(F.transform(marks, pairs)))
-    return F.flatten(F.transform(classes, lambda c: F.transform(two, lambda key: F.xxhash64(key, c))))
+    n, blocks = F.col("words"), [F.col("blocks")[i] for i in range(BLOCKS)]
+    halves = [blocks[i].bitwiseXOR(blocks[i + 1]) for i in range(0, BLOCKS, 2)]
+    pairs = [(i, a, b) for i, (a, b) in enumerate(combinations(halves, 2))]
+    two = F.array(*[F.when((a != 0) | (b != 0), F.xxhash64(F.lit(i), a, b)) for i, a, b in pairs])
+    single = F.array(*[F.when(b != 0, F.xxhash64(F.lit(100 + i), b)) for i, b in enumerate(blocks)])
+    whole = reduce(lambda x, y: x.bitwiseXOR(y), blocks)
+    without_one = F.array(*[F.when(b != 0, F.xxhash64(whole.bitwiseXOR(b))) for b in blocks])
+    none = F.array().cast("array<bigint>")
+    return F.array_compact(F.concat(
+        F.when(n.between(3, BLOCKS), without_one).otherwise(none),
+        F.when(n.between(BLOCKS + 1, MIDDLE * (1 + EDITS)), two).otherwise(none),
+        F.when(n >= MIDDLE * (1 - EDITS), single).otherwise(none),
+    ))
 
 
 def _close(left: str, right: str) -> Column:
-    a, b = F.col(left)["length"], F.col(right)["length"]
-    return F.greatest(a, b) - F.least(a, b) <= F.greatest(a, b) * EDITS
+    a, b = F.col(left), F.col(right)
+    differing = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"]))
+    longest = F.greatest(a["length"], b["length"])
+    return (longest - F.least(a["length"], b["length"]) <= longest * EDITS) & (F.coalesce(differing, F.lit(0)) <= DISTANCE)
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The lines to remove: ``row`` (hash of id and text) and ``at``, an array of line positions."""
-    row = F.xxhash64(id_col, text_col).alias("row")
-    lines = docs.select(row, F.col(id_col).alias("doc"), F.posexplode(_normal_lines(text_col)).alias("at", "line"))
-    common = _common_features(docs, text_col)
-    marks = F.transform(_features(F.col("line")), lambda features: _marks(features, common))
-    lines = lines.where("line != ''").select(
-        "row", "doc", "at", F.xxhash64("line").alias("node"), F.length("line").alias("length"), marks.alias("marks")
-    )
-    lines = durable(lines, "lines")
+    lines = durable(_lines(docs, id_col, text_col), "lines")
     place = F.struct(F.col("doc").isNull().alias("last"), "doc", "row", "at")
-    distinct = lines.groupBy("node").agg(
-        F.min(place).alias("place"), F.count("*").alias("n"), F.first("marks").alias("marks"), F.min("length").alias("length")
-    )
-    distinct = durable(distinct, "distinct-lines")
+    one = [F.first(c).alias(c) for c in ("length", "words", "simhash", "blocks")]
+    distinct = durable(lines.groupBy("node").agg(F.min(place).alias("place"), F.count("*").alias("n"), *one), "distinct-lines")
 
     def verify(pairs: DataFrame) -> DataFrame:
+        """The pairs within the edit limit; long lines are compared word by word, each read as one sign."""
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        wanted = distinct.join(wanted, "node", "left_semi").select("node", "place.row", "place.at")
-        texts = docs.select(row, F.col(text_col).alias("text")).join(wanted, "row")
-        texts = texts.select("node", normal_form(F.get(F.split("text", "\n"), F.col("at"))).alias("line"))
-        texts = durable(texts.dropDuplicates(["node"]), "line-texts")
-        most = f"cast(greatest(length(l), length(r)) * {EDITS} AS int)"
-        return (
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("line").alias("l")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("line").alias("r")), "b")
-            .where(F.expr(f"levenshtein(l, r, {most}) >= 0"))
-            .select("a", "b")
-        )
-
-    keys = distinct.select(F.explode(_keys(F.col("marks"), F.col("length"))).alias("key"), "node")
-    groups = components_in_buckets(keys, distinct.select("node", "length"), _close, verify)
-    labelled = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        wanted = durable(distinct.join(wanted, "node", "left_semi").select("node", "place.row", "place.at"), "wanted-lines")
+        texts = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(text_col).alias("text"))
+        texts = texts.where(Membership(wanted, "row").possible("row")).join(wanted, "row")
+        line = normal_form(F.get(F.split("text", "\n"), F.col("at")))
+        texts = durable(texts.select("node", line.alias("line")).dropDuplicates(["node"]), "line-texts")
+        sign = F.transform(_words(F.col("line")), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(200)) + 33))
+        texts = texts.withColumn("signs", F.when(F.length("line") > LONG * (1 - EDITS), F.array_join(sign, "")))
+        sides = [texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line"), F.col("signs").alias(f"{x}_signs")) for x in "ab"]
+        joined = pairs.join(sides[0], "a").join(sides[1], "b")
+
+        def near(kind: str) -> str:
+            a, b = f"a_{kind}", f"b_{kind}"
+            return f"levenshtein({a}, {b}, cast(greatest(length({a}), length({b})) * {EDITS} AS int)) >= 0"
+
+        long = f"greatest(length(a_line), length(b_line)) > {LONG}"
+        return joined.where(F.expr(f"CASE WHEN {long} THEN {near('signs')} ELSE {near('line')} END")).select("a", "b")
+
+    # Keys that occur once are left out before anything is joined.
+    keys = distinct.where(F.col("length") * EDITS >= 1).select(F.explode(_keys()).alias("key"), "node").distinct()
+    shared = Membership(keys.groupBy("key").count().where("count > 1"), "key")
+    keys = durable(keys.where(shared.possible("key")), "keys")
+    groups = components_in_buckets(keys, distinct.select("node", "length", "simhash"), _close, verify)
+    labelled = distinct.select("node", "place", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = labelled.select("node", "component").join(first, "component").select("node", "first")
-    away = lines.join(repeated, "node").where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
+    away = lines.select("row", "at", "node").join(repeated, "node").where((F.col("row") != F.col("first.row")) | (F.col("at") != F.col("first.at")))
     return away.groupBy("row").agg(F.collect_set("at").alias("at"))
 
 

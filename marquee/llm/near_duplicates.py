@@ -25,7 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.buckets import components_in_buckets
+from marquee.llm.exact import map_in_pandas
 from marquee.llm.hashing import SPACE_SEPARATED, WordHasher, chunks, mix
+from marquee.llm.membership import Membership
 from marquee.session import durable
 
 CHUNKS = 10
@@ -212,7 +214,7 @@ def near_duplicate_groups(
     a null id stay with a null component and are kept. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    signed = durable(rows.mapInPandas(_sign(shingle_words), _SIGNED), "signatures")
+    signed = durable(map_in_pandas(rows, _sign(shingle_words), _SIGNED), "signatures")
     filled = signed.where("n_shingles > 0 AND doc IS NOT NULL")
     same = ["n_shingles", "set_a", "set_b"]
     classes = durable(filled.groupBy(*same).agg(F.min("doc").alias("node")), "classes")
@@ -222,7 +224,9 @@ def near_duplicate_groups(
     keys = firsts.select(F.explode("keys").alias("key"), "node")
 
     def sets_of(nodes: DataFrame) -> DataFrame:
-        texts = rows.withColumnRenamed("doc", "node").join(nodes, "node", "left_semi")
+        concerned = Membership(nodes.select(F.xxhash64("node").alias("key")), "key")
+        texts = rows.select(F.col("doc").alias("node"), "text", F.xxhash64("doc").alias("key")).where(concerned.possible("key"))
+        texts = texts.drop("key").join(nodes, "node", "left_semi")
         return durable(texts.mapInPandas(_hashes(shingle_words), "node long, shingles array<long>"), "sets")
 
     def link_crowds(members: DataFrame) -> DataFrame:

@@ -23,6 +23,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
+
 SPACE = "▁"
 #: Words in each of the two generations whose encoding a Python worker keeps.
 KEPT_WORDS = 300_000
@@ -220,7 +222,7 @@ def encode(docs: DataFrame, model_path: str, text_col: str = "text", round_trip:
     rows = docs.select(*[F.col(c).alias(c) for c in kept])
     schema = rows.withColumn("ids", F.array().cast("array<int>"))
     schema = schema.withColumn("decoded", F.lit("")).schema if round_trip else schema.schema
-    return rows.mapInPandas(run, schema)
+    return map_in_pandas(rows, run, schema)
 
 
 def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
@@ -238,4 +240,4 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFra
 
     rows = encoded.select(*[c for c in encoded.columns if c.lower() not in ("decoded", "_ids")], F.col(ids_col).alias("_ids"))
     schema = rows.drop("_ids").withColumn("decoded", F.lit("")).schema
-    return rows.mapInPandas(run, schema)
+    return map_in_pandas(rows, run, schema)

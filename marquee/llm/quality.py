@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
 from marquee.llm.hashing import SPACE_SEPARATED, WordHasher, chunks, mix
 from marquee.llm.sampling import fit_logistic, held_out, labelled_texts, sample_by_label, sigmoid
 
@@ -149,7 +150,7 @@ def score(docs: DataFrame, model: TwoViews) -> DataFrame:
             yield frame.assign(score=model.score(text_view(texts), metadata_view(frame)))
 
     rows = docs.select(*[c for c in docs.columns if c.lower() != "score"])
-    return rows.mapInPandas(run, rows.withColumn("score", F.lit(0.0)).schema)
+    return map_in_pandas(rows, run, rows.withColumn("score", F.lit(0.0)).schema, numeric=("n_chars",))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -13,10 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.llm.hashing import SPACE_SEPARATED, WordHasher, chunks, mix
+from marquee.llm.membership import Membership
 from marquee.session import durable
 
 #: Words of a run at least, and how often its period must fit into it.
@@ -24,6 +26,8 @@ LEAST_WORDS = 24
 LEAST_REPEATS = 3
 #: Words in a tile at least, without its overlap with the next.
 TILE = 1 << 16
+#: Bytes of text that a task handles at a time.
+SLICE = 4 << 20
 #: Distance of the places that are compared, for the shortest periods.
 _STEP = LEAST_WORDS // 3
 _BASE = 0x9E3779B97F4A7C15
@@ -124,11 +128,23 @@ def tiled_fragments(texts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts of the batches with a bounded number of text bytes, or a single longer text."""
+    for batch in batches:
+        reach = np.cumsum(pc.binary_length(batch.column("text")).to_numpy(zero_copy_only=False), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            past = reach[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(reach, past + SLICE, "right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hasher = WordHasher(SPACE_SEPARATED)
     # Here capital letters differ from small ones.
     hasher.values[65:91] = mix(np.arange(300, 326, dtype=np.uint64))
-    for batch in batches:
+    for batch in _slices(batches):
         texts = batch.column("text").to_pylist()
         keys = [batch.column(c).to_numpy() for c in _TEXT]
         for part in chunks(texts):
@@ -156,7 +172,7 @@ def _stitched(fragments: DataFrame) -> DataFrame:
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words of each text between single spaces, without the repeats in its runs."""
-    for batch in batches:
+    for batch in _slices(batches):
         out = []
         for text, runs in zip(batch.column("text").to_pylist(), batch.column("runs").to_pylist()):
             words = text.encode("utf-8").split()
@@ -187,6 +203,9 @@ def find_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -
     found = rows.select(*_TEXT, "text").mapInArrow(_find, "text_a long, text_b long, period long, begin long, end long")
     runs = durable(_stitched(found), "runs")
     kind = docs.schema[id_col].dataType.simpleString()
-    out = rows.join(runs, _TEXT, "left").select("_id", "text", F.coalesce("runs", F.array().cast(runs.schema["runs"].dataType)).alias("runs"))
+    none = F.array().cast(runs.schema["runs"].dataType).alias("runs")
+    concerned = Membership(runs, "text_a").possible("text_a")
+    held = rows.where(concerned).join(runs, _TEXT, "left").select("_id", "text", F.coalesce("runs", none).alias("runs"))
+    out = rows.where(~concerned).select("_id", "text", none).union(held)
     schema = f"_id {kind}, runs array<struct<start:long, length:long, period:long>>, collapsed string"
     return out.mapInArrow(_collapse, schema).withColumnRenamed("_id", id_col)

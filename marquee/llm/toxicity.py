@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.llm.exact import map_in_pandas
 from marquee.llm.sampling import fit_logistic, held_out, labelled_texts, sigmoid
 from marquee.session import durable
 
@@ -127,7 +128,7 @@ def learn(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col:
 
     seen = rows.mapInPandas(measure, "a double, b double, c double, label int").toPandas()
     label = seen["label"].to_numpy(float)
-    prior = labels.where(F.col(label_col).isNotNull()).agg(F.avg(F.col(label_col).cast("double"))).first()[0]
+    prior = labels.where(F.col(label_col).isNotNull() & ~held_out(id_col)).agg(F.avg(F.col(label_col).cast("double"))).first()[0]
     weights = np.where(label == 1, prior / toxic, (1 - prior) / other) * len(seen)
     lexicon.calibration = fit_logistic(seen[["a", "b", "c"]].to_numpy(float), label, weights)
     return lexicon
@@ -149,7 +150,7 @@ def score(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") -> DataFram
             yield frame
 
     rows = docs.select(*[c for c in docs.columns if c.lower() not in ("score", "_text")], F.col(text_col).alias("_text"))
-    return rows.mapInPandas(run, rows.drop("_text").withColumn("score", F.lit(0.0)).schema)
+    return map_in_pandas(rows, run, rows.drop("_text").withColumn("score", F.lit(0.0)).schema)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -160,5 +161,11 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose toxicity is one half or more."""
-    return score(docs.withColumn("_all", F.struct(*docs.columns)), learn(docs, labels)).where("score < 0.5").select("_all.*")
+    """``docs`` without those in which the lexicon finds toxicity of one half or more.
+
+    Without labelled documents of both classes the lexicon is empty and all documents stay.
+    """
+    lexicon = learn(docs, labels)
+    if not lexicon.words:
+        return docs
+    return score(docs.withColumn("_all", F.struct(*docs.columns)), lexicon).where("score < 0.5").select("_all.*")

@@ -8,8 +8,10 @@ import re
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from marquee.llm import credentials, decontamination, language, pieces, quality, toxicity
+from marquee.llm import credentials, decontamination, language, near_duplicates, pieces, quality, toxicity
+from marquee.llm.sampling import held_out
 
 #: Made up for the tests: nulls, blanks, repeated rows, a long text and awkward characters.
 ODD_TEXTS = [None, "", "   \n\t ", "A b.", "A b.", "12 34", "é́ 日本 \x00 ▁x  y", "word " * 30_000, "x" * 5_000]
@@ -108,3 +110,41 @@ def test_classifiers_take_odd_rows_and_empty_tables(spark, odd):
         assert score(odd, labels).count() == len(ODD_TEXTS)
         assert score(odd, labels.limit(0)).count() == len(ODD_TEXTS)
         assert score(odd.limit(0), labels).count() == 0
+
+
+def test_ids_beside_null_ids_stay_exact(spark, model_path):
+    large = (1 << 60) + 1
+    rows = [(large, "one two three", "en", "s", 13), (None, "token=single1234", "en", "s", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    benchmark = spark.createDataFrame([(1, "two three")], "item_id long, text string")
+    results = [
+        language.identify_documents(docs), pieces.encode(docs, model_path), decontamination.find_contamination(docs, benchmark),
+        decontamination.remove_spans(docs, benchmark), quality.score_documents(docs, labels), credentials.report(docs),
+        toxicity.score_documents(docs, labels), near_duplicates.near_duplicate_groups(docs),
+    ]
+    for found in results:
+        assert {r["doc_id"] for r in found.collect()} == {large, None}
+
+
+@pytest.fixture(scope="module")
+def rated(spark):
+    # Made-up texts; "blorf" stands for a toxic word.
+    texts = [f"some {w} words {i}" for i in range(120) for w in ("blorf", "plain")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return docs, spark.createDataFrame([(i, int("blorf" in t)) for i, t in enumerate(texts)], "doc_id long, toxic int")
+
+
+def test_held_out_labels_change_no_score(rated):
+    docs, labels = rated
+    turned = labels.withColumn("toxic", F.when(held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic")))
+    scores = [{r["doc_id"]: r["score"] for r in toxicity.score_documents(docs, given).collect()} for given in (labels, turned)]
+    assert scores[0] == scores[1]
+    assert all((score >= 0.5) == (i % 2 == 0) for i, score in scores[0].items())
+
+
+def test_only_known_toxicity_removes_documents(rated):
+    docs, labels = rated
+    assert {r["doc_id"] % 2 for r in toxicity.remove_toxic(docs, labels).collect()} == {1}
+    for given in (labels.limit(0), labels.where("toxic = 1"), labels.where("toxic = 0")):
+        assert toxicity.remove_toxic(docs, given).count() == docs.count()
