@@ -30,7 +30,7 @@ MIDDLE = 60
 #: Bits of 64 in which the SimHashes of similar lines may differ.
 DISTANCE = 26
 #: Characters from which edits are counted in words.
-LONG = 4_000
+LONG = 1_000
 #: Four counters in a long, and the most that each can hold.
 _LANES, _FULL = 0x0001000100010001, 0x3FFF
 
