@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from marquee.session import durable
 PER_LABEL = 8_000
 #: A lexicon word occurs in this many labelled toxic documents at least.
 SUPPORT = 4
+#: Documents whose texts a task holds at a time when it removes toxic ones.
+ROWS = 500
 #: Log odds from which a word or a phrase enters the lexicon.
 LOG_ODDS = 2.5
 
@@ -168,4 +171,14 @@ def remove_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     lexicon = learn(docs, labels)
     if not lexicon.words:
         return docs
-    return score(docs.withColumn("_all", F.struct(*docs.columns)), lexicon).where("score < 0.5").select("_all.*")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = lexicon.automaton()
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                rows = batch.slice(start, ROWS)
+                x = np.array([features(t, automaton) for t in rows.column("text").to_pylist()])
+                chance = sigmoid(x @ lexicon.calibration[:-1] + lexicon.calibration[-1])
+                yield rows.filter(pa.array(chance < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
