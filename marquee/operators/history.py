@@ -1,10 +1,12 @@
-"""Dated versions of each film's figures over a series of extraction runs."""
+"""What a series of extraction runs tells about films: dated versions of their figures, and growth with age."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.summary import exact_median
+
 FIGURES = ["budget", "revenue", "vote_count", "vote_average"]
 
 
@@ -28,3 +30,26 @@ def film_versions(films: DataFrame) -> DataFrame:
     )
     following = F.lead("valid_from").over(Window.partitionBy("tmdb_id").orderBy("version"))
     return series.select("tmdb_id", "version", "valid_from", following.alias("valid_to"), *FIGURES, "runs")
+
+
+def revenue_maturity(films: DataFrame) -> DataFrame:
+    """How revenue grows from one run to the film's next, by the film's age in years.
+
+    ``films`` as for ``film_versions``, with ``release_year``. The age is that at the start of the earlier run, in
+    UTC; it is negative before the release. Films without a release year are left out.
+    """
+    by_run = Window.partitionBy("tmdb_id").orderBy("run_no")
+    started = F.year(F.to_utc_timestamp("started_at", F.current_timezone()))
+    pairs = films.withColumn("later", F.lead("revenue").over(by_run)).where("later IS NOT NULL AND release_year IS NOT NULL")
+    pairs = pairs.select(
+        (started - F.col("release_year")).cast("int").alias("age"), "revenue", "later", (F.col("later") / F.col("revenue")).alias("ratio")
+    )
+    ages = pairs.groupBy("age").agg(
+        F.count("*").alias("films"),
+        F.count_if(F.col("later") > F.col("revenue")).alias("grown"),
+        F.count_if(F.col("later") < F.col("revenue")).alias("shrunk"),
+        F.sum("revenue").alias("revenue_before"),
+        F.sum("later").alias("revenue_after"),
+        (F.sum("later") / F.sum("revenue")).alias("growth"),
+    )
+    return ages.join(exact_median(pairs, ["age"], "ratio", "median_growth"), "age")

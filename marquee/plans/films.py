@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import cleaning, links, loader, metrics, summary, trends
+from marquee.operators import cleaning, confidence, links, loader, metrics, summary, trends
 from marquee.operators import links as links_ops
 from marquee.session import durable, new_run_dir
 from marquee.sources.csv import read_csv_lines, write_csv
@@ -199,6 +199,11 @@ def catalogue_cube(spark: SparkSession, root: str) -> DataFrame:
     return trends.catalogue_cube(metrics.with_metrics(batch.films), batch.pruned, batch.genres)
 
 
+def summary_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the mean and median return of each genre and decade can be trusted."""
+    return confidence.summary_confidence(FilmBatch.from_folder(spark, root).fanout())
+
+
 def approx_distinct_films(spark: SparkSession, root: str, rsd: float = 0.005) -> DataFrame:
     """Rows and an estimate of distinct films per extraction year."""
     raw = _raw(spark, root)
