@@ -26,6 +26,8 @@ from marquee.session import durable
 
 #: Buckets with more members than this outside their largest component are compared in blocks.
 CROWD = 20
+#: Members of the largest component that others are compared with in a round.
+PIVOTS = 4
 
 
 def components_in_buckets(
@@ -34,6 +36,7 @@ def components_in_buckets(
     close: Callable[[str, str], Column],
     verify: Callable[[DataFrame], DataFrame],
     link_crowds: Callable[[DataFrame], DataFrame] | None = None,
+    rounds: int = 0,
 ) -> DataFrame:
     """Components of the items that are linked through shared buckets.
 
@@ -43,7 +46,9 @@ def components_in_buckets(
     those of the distinct ``pairs`` (``a``, ``b``) that are links. ``link_crowds(members)`` takes
     the members of crowded buckets (``node``, ``component``, ``crowd``) and returns links that join
     every two components of a crowd between which there is one; without it, crowded buckets are
-    treated like the others. Returns ``node`` and ``component`` for the linked nodes.
+    treated like the others. In each of ``rounds``, members outside the largest component of a bucket
+    are first compared with a few members of it, which keeps groups in which only some pairs are links
+    from being compared pair by pair. Returns ``node`` and ``component`` for the linked nodes.
     """
     shared = keys.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("pivot != other")
     fields = [c for c in payload.columns if c != "node"]
@@ -62,13 +67,15 @@ def components_in_buckets(
     links = durable(verify(durable(spokes, "pairs")), "links")
     found = connected_components(links)
 
-    labelled = members.select("key", "node").join(found, "node", "left")
-    labelled = durable(labelled.withColumn("component", F.coalesce("component", "node")), "buckets")
-    mixed = labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = mixed.groupBy("key").agg(
-        F.max(F.struct("n", "component"))["component"].alias("main"), (F.sum("n") - F.max("n")).alias("outside")
-    )
-    mixed = durable(mixed.where("outside > 0"), "open-buckets")
+    for turn in range(rounds):
+        labelled, mixed = _open_buckets(members, found)
+        near = durable(_pivot_pairs(labelled, mixed, packed, close, turn), "pairs")
+        if near.isEmpty():
+            break
+        links = durable(links.select("a", "b").union(verify(near).select("a", "b")), "links")
+        found = connected_components(links)
+
+    labelled, mixed = _open_buckets(members, found)
     more = []
     if link_crowds:
         crowded = labelled.join(mixed.where(F.col("outside") > CROWD).select("key"), "key")
@@ -100,6 +107,37 @@ def components_in_buckets(
     return connected_components(links)
 
 
+def _open_buckets(members: DataFrame, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members of buckets with their components, and the buckets that hold more than one.
+
+    Those have ``main``, their largest component, and ``outside``, the number of other members.
+    """
+    labelled = members.select("key", "node").join(found, "node", "left")
+    labelled = durable(labelled.withColumn("component", F.coalesce("component", "node")), "buckets")
+    mixed = labelled.groupBy("key", "component").agg(F.count("*").alias("n"))
+    mixed = mixed.groupBy("key").agg(
+        F.max(F.struct("n", "component"))["component"].alias("main"), (F.sum("n") - F.max("n")).alias("outside")
+    )
+    return labelled, durable(mixed.where("outside > 0"), "open-buckets")
+
+
+def _pivot_pairs(
+    labelled: DataFrame, mixed: DataFrame, packed: DataFrame, close: Callable[[str, str], Column], turn: int
+) -> DataFrame:
+    """Pairs of each member outside the main component of a crowded bucket with some members inside."""
+    crowded = labelled.join(mixed.where(F.col("outside") > CROWD).select("key", "main"), "key")
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(PIVOTS))
+    pivots = crowded.where("component = main").groupBy("key", part.alias("part")).agg(F.min("node").alias("a"))
+    pairs = crowded.where("component != main").select("key", F.col("node").alias("b")).join(pivots, "key")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return (
+        pairs.join(packed.select(F.col("node").alias("a"), F.col("data").alias("left")), "a")
+        .join(packed.select(F.col("node").alias("b"), F.col("data").alias("right")), "b")
+        .where(close("left", "right"))
+        .select("a", "b")
+    )
+
+
 def _crowds(members: DataFrame) -> DataFrame:
     """``node``, ``component`` and ``crowd`` of the members of crowded buckets.
 

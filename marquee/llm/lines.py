@@ -142,7 +142,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     keys = distinct.where(F.col("length") * EDITS >= 1).select(F.explode(_keys()).alias("key"), "node").distinct()
     shared = Membership(keys.groupBy("key").count().where("count > 1"), "key")
     keys = durable(keys.where(shared.possible("key")), "keys")
-    groups = components_in_buckets(keys, distinct.select("node", "length", "simhash"), _close, verify)
+    groups = components_in_buckets(keys, distinct.select("node", "length", "simhash"), _close, verify, rounds=2)
     labelled = distinct.select("node", "place", "n").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = labelled.groupBy("component").agg(F.min("place").alias("first"), F.sum("n").alias("n")).where("n > 1")
     repeated = labelled.select("node", "component").join(first, "component").select("node", "first")
