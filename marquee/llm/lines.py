@@ -129,7 +129,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         sign = F.transform(_words(F.col("line")), lambda w: F.char(F.pmod(F.xxhash64(w), F.lit(200)) + 33))
         texts = texts.withColumn("signs", F.when(F.length("line") > LONG * (1 - EDITS), F.array_join(sign, "")))
         sides = [texts.select(F.col("node").alias(x), F.col("line").alias(f"{x}_line"), F.col("signs").alias(f"{x}_signs")) for x in "ab"]
-        joined = pairs.join(sides[0], "a").join(sides[1], "b")
+        # Pairs are small and edit distances slow, so the pairs are spread over all tasks.
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        joined = pairs.repartition(tasks, "a", "b").join(sides[0], "a").join(sides[1], "b")
 
         def near(kind: str) -> str:
             a, b = f"a_{kind}", f"b_{kind}"
