@@ -1,12 +1,10 @@
 """Structured Streaming jobs over landed film records arriving as files.
 
-A streaming aggregation keeps one state row per film: its first complete record in
-source order and its counts of complete and incomplete copies. Because the choice is
-by source position, not arrival, a late record earlier in source order replaces the
-chosen copy whenever it arrives, and replays change nothing. Each micro-batch appends
-only the films whose state changed, tagged with the batch id; readers take the latest
-row per film. The checkpoint folder makes a stopped job resume without losing or
-double-counting a row.
+Each micro-batch is reduced to one row per film: its first complete record in source
+order and its counts of complete and incomplete copies. Readers merge these rows. Because
+the choice is by source position, not arrival, a late record earlier in source order
+replaces the chosen copy whenever it arrives. The checkpoint folder makes a stopped job
+resume without losing or double-counting a row.
 """
 
 from marquee.streaming.films import FilmStream, landing_stream

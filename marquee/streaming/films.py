@@ -14,6 +14,8 @@ from marquee.schemas import RAW_FILMS
 from marquee.sources.store import SnapshotStore, new_version
 
 CANDIDATE_COLUMNS = [*cleaning.TYPED_COLUMNS, "n_complete", "n_incomplete"]
+# What the range rules, the cleaning report and the summary read of a film.
+FIGURES = ["release_year", "budget", "revenue", "runtime", "vote_count", "vote_average"]
 
 
 def landing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
@@ -28,17 +30,27 @@ def landing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     )
 
 
-def latest_per_key(deltas: DataFrame, keys: list[str], version: str = "batch_id") -> DataFrame:
-    """The newest row per key across appended deltas (a map-side-combined aggregation)."""
-    cols = [c for c in deltas.columns if c not in keys and c != version]
-    newest = deltas.groupBy(*keys).agg(F.max(F.struct(version, *cols)).alias("_v"))
-    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in cols])
+def merged_states(parts: DataFrame, columns: list[str] = cleaning.TYPED_COLUMNS) -> DataFrame:
+    """One row per film from the rows that several micro-batches wrote for it.
+
+    The earliest of their first complete copies is the film's first, and their counts add up,
+    so parts merge in any order and grouping (a map-side-combined aggregation). Only the given
+    ``columns`` of the copy are carried along.
+    """
+    rest = [c for c in columns if c != "tmdb_id" and c not in cleaning.SOURCE_ORDER]
+    copy = F.struct(*cleaning.SOURCE_ORDER, *rest)
+    films = parts.groupBy("tmdb_id").agg(
+        F.min(F.when(F.col("n_complete") > 0, copy)).alias("_w"),
+        F.sum("n_complete").alias("n_complete"),
+        F.sum("n_incomplete").alias("n_incomplete"),
+    )
+    return films.select("*", "_w.*").select("tmdb_id", *cleaning.SOURCE_ORDER, *rest, "n_complete", "n_incomplete")
 
 
 class FilmStream:
     """Streaming state of a landing: per-film candidates and the distinct genre links.
 
-    ``state_dir`` holds the checkpoints and the appended deltas; it must be a shared
+    ``state_dir`` holds the checkpoint and what each micro-batch found; it must be a shared
     folder. Run ``start`` and wait for it (or ``drain``) to process what has landed.
     """
 
@@ -51,41 +63,26 @@ class FilmStream:
 
     @property
     def candidates_path(self) -> str:
-        return f"{self.dir}/candidates"
+        return f"{self.dir}/film-parts"
 
     @property
     def links_path(self) -> str:
-        return f"{self.dir}/links"
+        return f"{self.dir}/link-parts"
 
     def start(self, stream: DataFrame, on_batch=None, available_now: bool = True, keep_report: bool = True):
-        """Start the two streaming queries (per-film state, links); returns both handles.
+        """Start the streaming query and return its handle.
 
-        ``on_batch(spark, batch_id)`` runs after each micro-batch's state is written, to
-        keep downstream tables current. With ``keep_report`` the cleaning report is
-        rewritten from the per-film state after every micro-batch.
+        Each micro-batch is reduced to one row per film and its distinct links, and written.
+        ``on_batch(spark, batch_id)`` runs after that, to keep downstream tables current. With
+        ``keep_report`` the cleaning report is rewritten after every micro-batch.
         """
-        typed = cleaning.typed_films(stream)
-        ok = cleaning.required_present(self.rules)
-        winner = F.struct(*[F.col(c) for c in cleaning.SOURCE_ORDER],
-                          *[F.col(c) for c in cleaning.TYPED_COLUMNS if c not in cleaning.SOURCE_ORDER])
-        state = typed.groupBy("tmdb_id").agg(
-            F.min(F.when(ok, winner)).alias("_w"),
-            F.count_if(ok).alias("n_complete"),
-            F.count_if(~ok).alias("n_incomplete"),
-        )
-        state_rows = state.select(
-            *[F.col("_w")[c].alias(c) for c in cleaning.TYPED_COLUMNS if c != "tmdb_id"],
-            "tmdb_id",
-            "n_complete",
-            "n_incomplete",
-        )
-
-        path = self.candidates_path
 
-        def write_state(batch: DataFrame, batch_id: int) -> None:
-            out = batch.select(*CANDIDATE_COLUMNS).withColumn("batch_id", F.lit(batch_id))
-            # Overwriting the batch's own folder makes a replayed micro-batch idempotent.
-            out.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        def write_parts(batch: DataFrame, batch_id: int) -> None:
+            # Overwriting the batch's own folders makes a replayed micro-batch idempotent.
+            found = links.explode_links(batch)
+            found.write.mode("overwrite").parquet(f"{self.links_path}/batch={batch_id}")
+            parts = self._first_copies(batch)
+            parts.write.mode("overwrite").parquet(f"{self.candidates_path}/batch={batch_id}")
             if self.compact_every and batch_id % self.compact_every == self.compact_every - 1:
                 self.compact(batch_id)
             if keep_report:
@@ -94,30 +91,21 @@ class FilmStream:
                 on_batch(self.spark, batch_id)
 
         trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-        q_state = (
-            state_rows.writeStream.outputMode("update")
-            .foreachBatch(write_state)
-            .option("checkpointLocation", f"{self.dir}/_checkpoints/candidates")
+        return (
+            stream.writeStream.foreachBatch(write_parts)
+            .option("checkpointLocation", f"{self.dir}/_checkpoints/parts")
             .trigger(**trigger)
             .start()
         )
-        pairs = links.record_genre_ids(stream).select(
-            "tmdb_id", F.explode("genre_ids").alias("genre_id")
-        ).dropDuplicates(["tmdb_id", "genre_id"])
-        q_links = (
-            pairs.writeStream.outputMode("append")
-            .format("parquet")
-            .option("path", self.links_path)
-            .option("checkpointLocation", f"{self.dir}/_checkpoints/links")
-            .trigger(**trigger)
-            .start()
-        )
-        return q_state, q_links
+
+    def _first_copies(self, batch: DataFrame) -> DataFrame:
+        """Per film of a micro-batch: its first complete copy there and its counts of copies."""
+        films = cleaning.film_candidates(batch.withColumn("_film", F.col("id")), self.rules, ("_film",))
+        return films.withColumn("tmdb_id", F.col("_film")).select(*CANDIDATE_COLUMNS)
 
     def drain(self, stream: DataFrame, on_batch=None, keep_report: bool = True) -> None:
         """Process everything that has landed, then stop."""
-        for q in self.start(stream, on_batch, available_now=True, keep_report=keep_report):
-            q.awaitTermination()
+        self.start(stream, on_batch, available_now=True, keep_report=keep_report).awaitTermination()
 
     def current_report(self) -> DataFrame:
         """The cleaning report as of the last finished micro-batch."""
@@ -129,8 +117,8 @@ class FilmStream:
     def compacted_path(self) -> str:
         return f"{self.dir}/compacted"
 
-    def _latest_compaction(self) -> int | None:
-        """The newest micro-batch a compaction covers, from the folder names."""
+    def _latest_compaction(self, before: int | None = None) -> int | None:
+        """The newest micro-batch (``before`` the given one) a compaction covers, from the folder names."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         root = jvm.org.apache.hadoop.fs.Path(self.compacted_path)
@@ -143,34 +131,41 @@ class FilmStream:
             if st.getPath().getName().startswith("upto=")
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
         ]
-        return max(done) if done else None
-
-    def candidates(self) -> DataFrame:
-        """The latest state row per film: the newest compaction plus the changes after it."""
-        deltas = self.spark.read.parquet(self.candidates_path)
-        upto = self._latest_compaction()
-        if upto is not None:
-            base = self.spark.read.parquet(f"{self.compacted_path}/upto={upto}")
-            deltas = base.unionByName(deltas.filter(F.col("batch") > upto).drop("batch"))
-        else:
-            deltas = deltas.drop("batch")
-        return latest_per_key(deltas, ["tmdb_id"])
+        return max((n for n in done if before is None or n < before), default=None)
+
+    def _parts(self, before: int | None = None) -> DataFrame:
+        """What was found so far: the newest compaction (``before`` a micro-batch) and the parts after it."""
+        parts = self.spark.read.parquet(self.candidates_path)
+        upto = self._latest_compaction(before)
+        if upto is None:
+            return parts.select(*CANDIDATE_COLUMNS)
+        base = self.spark.read.parquet(f"{self.compacted_path}/upto={upto}")
+        return base.unionByName(parts.filter(F.col("batch") > upto).select(*CANDIDATE_COLUMNS))
+
+    def candidates(self, columns: list[str] = cleaning.TYPED_COLUMNS) -> DataFrame:
+        """The state of each film: its first complete copy so far and its counts of copies."""
+        return merged_states(self._parts(), columns)
+
+    def changed_candidates(self, after: int, upto: int) -> DataFrame:
+        """The state of the films that landed in the micro-batches after ``after`` up to ``upto``."""
+        if after < 0:
+            return self.candidates()
+        recent = self.spark.read.parquet(self.candidates_path).filter(F.col("batch").between(after + 1, upto))
+        return merged_states(self._parts().join(recent.select("tmdb_id"), "tmdb_id", "left_semi"))
 
     def compact(self, upto: int) -> None:
-        """Write the latest row per film as of micro-batch ``upto``; older changes are then
-        no longer read. Rewriting the same ``upto`` after a replay gives the same files."""
-        current = self.candidates().select(*CANDIDATE_COLUMNS).withColumn("batch_id", F.lit(upto))
-        current.write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
+        """Write one row per film as of micro-batch ``upto``; older parts are then no longer
+        read. Rewriting the same ``upto`` after a replay gives the same rows."""
+        merged_states(self._parts(before=upto)).select(*CANDIDATE_COLUMNS).write.mode("overwrite").parquet(f"{self.compacted_path}/upto={upto}")
 
     def links(self) -> DataFrame:
         return self.spark.read.parquet(self.links_path).select("tmdb_id", "genre_id").distinct()
 
     def films(self) -> DataFrame:
-        cand = self.candidates().select(*CANDIDATE_COLUMNS)
-        return cleaning.clean_from_candidates(cand, self.rules).select(*cleaning.TYPED_COLUMNS)
+        return cleaning.clean_from_candidates(self.candidates(), self.rules).select(*cleaning.TYPED_COLUMNS)
 
     def report(self) -> DataFrame:
-        return cleaning.cleaning_report(self.candidates().select(*CANDIDATE_COLUMNS), self.rules)
+        return cleaning.cleaning_report(self.candidates(FIGURES), self.rules)
 
     def summary(self, genres: DataFrame) -> DataFrame:
         films = self.films()
@@ -208,11 +203,8 @@ class StreamStoreUpsert:
             self._upsert(self.stream.spark, self.last_seen)
 
     def _upsert(self, spark: SparkSession, upto: int) -> None:
-        deltas = spark.read.parquet(self.stream.candidates_path).filter(
-            (F.col("batch") > self.done_upto) & (F.col("batch") <= upto)
-        )
-        latest = latest_per_key(deltas.drop("batch"), ["tmdb_id"]).select(*CANDIDATE_COLUMNS)
-        changed = cleaning.clean_from_candidates(latest, self.stream.rules)
+        changed = self.stream.changed_candidates(self.done_upto, upto)
+        changed = cleaning.clean_from_candidates(changed, self.stream.rules)
         stored = self.store.read("films")
         keys = store_ops.surrogate_keys(changed, stored)
         run_ts = self.start_ts + dt.timedelta(seconds=upto)
