@@ -39,11 +39,16 @@ def genre_decade_summary(spark: SparkSession, landing: str, state_dir: str, genr
     """
     stream = FilmStream(spark, state_dir)
 
+    written = []
+
     def refresh(session: SparkSession, batch_id: int) -> None:
-        stream.summary(genres).write.mode("overwrite").parquet(f"{stream.dir}/summary/batch={batch_id}")
+        path = f"{stream.dir}/summary/batch={batch_id}"
+        stream.summary(genres).write.mode("overwrite").parquet(path)
+        written.append(path)
 
     stream.drain(landing_stream(spark, landing, files_per_trigger), refresh, keep_report=False)
-    return stream.summary(genres)
+    # The last refresh covers all that has landed; without one, the genres may have changed since.
+    return spark.read.parquet(written[-1]) if written else stream.summary(genres)
 
 
 def store_upsert(spark: SparkSession, landing: str, state_dir: str, store: SnapshotStore,

@@ -11,6 +11,7 @@ from marquee.operators import cleaning, links, metrics, summary
 from marquee.operators import store as store_ops
 from marquee.rules import DEFAULT_RULES, FilmRules
 from marquee.schemas import RAW_FILMS
+from marquee.session import durable
 from marquee.sources.store import SnapshotStore, new_version
 
 CANDIDATE_COLUMNS = [*cleaning.TYPED_COLUMNS, "n_complete", "n_incomplete"]
@@ -168,10 +169,11 @@ class FilmStream:
         return cleaning.cleaning_report(self.candidates(FIGURES), self.rules)
 
     def summary(self, genres: DataFrame) -> DataFrame:
-        films = self.films()
+        films = durable(cleaning.apply_ranges(self.candidates(FIGURES).filter("n_complete > 0"), self.rules), "films")
         pruned = links.prune_links(self.links(), films)
-        enriched = metrics.enriched_films(films, pruned, genres)
-        return summary.genre_decade_summary(metrics.film_genre_fanout(enriched, pruned, genres))
+        enriched = metrics.enriched_films(films, pruned, genres, metrics.FANOUT_FILM_COLUMNS)
+        # The summary reads the fan-out once for its means and once for its medians.
+        return summary.genre_decade_summary(durable(metrics.film_genre_fanout(enriched, pruned, genres), "fanout"))
 
 
 class StreamStoreUpsert:
