@@ -206,9 +206,9 @@ class StreamStoreUpsert:
 
     def _upsert(self, spark: SparkSession, upto: int) -> None:
         changed = self.stream.changed_candidates(self.done_upto, upto)
-        changed = cleaning.clean_from_candidates(changed, self.stream.rules)
+        changed = durable(cleaning.clean_from_candidates(changed, self.stream.rules), "changed-films")
         stored = self.store.read("films")
-        keys = store_ops.surrogate_keys(changed, stored)
+        keys = durable(store_ops.surrogate_keys(changed, stored), "film-keys")
         run_ts = self.start_ts + dt.timedelta(seconds=upto)
         films = store_ops.upsert_films(stored, store_ops.storage_cast(changed), keys, run_ts)
         version = f"{new_version()}-b{upto}"
