@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from marquee.llm import lines, near_duplicates, neighbours, urls
 from marquee.llm.components import connected_components
+from marquee.session import checkpoint_root
 
 
 def smallest_reachable(nodes, linked):
@@ -104,6 +106,21 @@ def test_repeated_lines_go_but_the_first(spark):
     assert got[2] == ("own line of document two", 2)
 
 
+def test_lines_of_repeated_rows_are_compared_too(spark):
+    line = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line.replace("word7", "other"))], "doc_id long, text string")
+    got = sorted((r["doc_id"], r["n_removed"]) for r in lines.remove_repeated_lines(docs).collect())
+    assert got == [(1, 0), (1, 0), (2, 1)]
+
+
+def test_working_tables_go_when_they_are_read(spark):
+    folder = Path(checkpoint_root(spark).removeprefix("file:"), "marquee")
+    before = set(folder.glob("*"))
+    links = spark.range(40).selectExpr("id AS a", "id + 1 AS b")
+    assert {r["component"] for r in connected_components(links).collect()} == {0}
+    assert len(set(folder.glob("*")) - before) == 1
+
+
 def test_short_and_unspaced_lines_that_repeat_go(spark):
     texts = ["Of.\n\n* * *\n同じ行が何度も繰り返されています。", "* * *\nOf!\n\n同じ行が何度も繰り返されています。", "of"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
