@@ -113,6 +113,13 @@ def test_lines_of_repeated_rows_are_compared_too(spark):
     assert got == [(1, 0), (1, 0), (2, 1)]
 
 
+def test_keys_of_lines_are_made_without_a_shuffle(spark, capsys):
+    docs = spark.createDataFrame([(1, "a line of more than a few words\nanother")], "doc_id long, text string")
+    lines._lines(docs, "doc_id", "text").explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "Exchange" not in plan
+
+
 def test_working_tables_go_when_they_are_read(spark):
     folder = Path(checkpoint_root(spark).removeprefix("file:"), "marquee")
     before = set(folder.glob("*"))
